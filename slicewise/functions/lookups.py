@@ -1,0 +1,46 @@
+"""Size-checked use of small dimension tables.
+
+The menu tables (pizza names, recipes, toppings) are tiny, but nothing in the data guarantees it.
+Every place that ships a dimension to all tasks first counts it against a bound, reading at most
+``bound + 1`` rows, and takes a shuffle join beyond the bound.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension shipped whole to every task, in rows.
+BROADCAST_ROW_LIMIT = 100_000
+# Largest dimension inlined into expressions as a literal map, in entries.
+INLINE_MAP_LIMIT = 10_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast join for ``df`` only when its row count is within the bound; otherwise
+    leave the choice (shuffle join, or a runtime broadcast by adaptive execution) to Spark."""
+    return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def inline_map(df: DataFrame, key: str, value: str | Column,
+               max_entries: int = INLINE_MAP_LIMIT) -> Column | None:
+    """A literal ``map`` column from a small two-column table, or None when it is too large.
+
+    The rows are fetched once (at most ``max_entries + 1``) and become part of the plan, so the
+    lookup costs no join at all. Callers fall back to a join when None is returned.
+    """
+    value_col = F.col(value) if isinstance(value, str) else value
+    rows = df.select(F.col(key).alias("k"), value_col.alias("v")).where(F.col("k").isNotNull()) \
+        .limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        return None
+    if not rows:
+        return None
+    keys = F.array(*[F.lit(r["k"]) for r in rows])
+    values = F.array(*[F.lit(r["v"]) for r in rows])
+    return F.map_from_arrays(keys, values)
