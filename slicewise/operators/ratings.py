@@ -45,12 +45,12 @@ def _eligible():
             & F.coalesce(F.col("is_delivered"), F.lit(False)) & F.col("is_stored").isNull())
 
 
-def _best(extra: list | None = None):
-    """Ordering key of the row to keep: highest rating, then smallest customer id (NULL last),
-    then whatever ``extra`` breaks the remaining ties with. Taken with ``max`` so the choice is a
-    plain aggregation with a map-side partial step, even for an order rated very many times."""
-    parts = [F.col("rating").alias("rating"), (-F.col("customer_key")).alias("neg_customer")]
-    return F.struct(*(parts + (extra or [])))
+def _best():
+    """Ordering key of the row to keep: highest rating, then smallest customer id (NULL last).
+    Taken with ``max`` so the choice is a plain aggregation with a map-side partial step, even
+    for an order rated very many times."""
+    return F.struct(F.col("rating").alias("rating"),
+                    (-F.col("customer_key")).alias("neg_customer"))
 
 
 def accepted_ratings(batch: DataFrame, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -109,9 +109,15 @@ def rating_rejects(batch: DataFrame, stored: DataFrame, deliveries: DataFrame) -
     """
     checked = _checked_batch(batch.withColumn("_row", F.monotonically_increasing_id()),
                              stored, deliveries).checkpoint(eager=True)
-    kept = checked.where(_eligible()).groupBy("order_key").agg(
-        F.max(_best([(-F.col("_row")).alias("neg_row")])).alias("best")) \
-        .select("order_key", (-F.col("best.neg_row")).alias("_kept_row"))
+    # Same choice as the append (highest rating, smallest customer id, NULL last); remaining
+    # ties go to the smaller raw order and customer text, then to any one of identical rows.
+    choice = F.struct((-F.col("rating")).alias("neg_rating"),
+                      F.col("customer_key").isNull().alias("no_customer"),
+                      F.col("customer_key").alias("customer_key"),
+                      F.col("order_id").alias("raw_order"), F.col("customer_id").alias("raw_customer"),
+                      F.col("_row").alias("row"))
+    kept = checked.where(_eligible()).groupBy("order_key").agg(F.min(choice).alias("best")) \
+        .select("order_key", F.col("best.row").alias("_kept_row"))
     joined = checked.join(kept, "order_key", "left")
     reason = (F.when(F.col("order_key").isNull(), F.lit("bad_order_id"))
               .when(~F.coalesce(F.col("rating").between(1, 5), F.lit(False)), F.lit("bad_rating"))
