@@ -39,15 +39,21 @@ def id_from_text(c: Column) -> Column:
     return F.when(stripped.rlike(_DIGITS), stripped.try_cast("bigint"))
 
 
+# One id of a comma-separated list: ASCII digits between commas (or the ends), with optional
+# spaces and tabs around them. Pieces with anything else in them never match.
+_LIST_ID = r"(?:\A|,)[ \t]*([0-9]+)[ \t]*(?=,|\z)"
+
+
 def id_list(c: Column) -> Column:
     """Parse a comma-separated id list into ``array<bigint>``.
 
     Pieces are stripped of spaces and tabs; pieces that are not ASCII digits fitting a bigint are
-    dropped; order and repeats are kept. NULL and junk give an empty array, never NULL.
+    dropped; order and repeats are kept. NULL and junk give an empty array, never NULL. One regex
+    pass extracts the digit pieces and a plain array cast types them, so no per-element lambda
+    runs.
     """
-    pieces = F.transform(F.split(c, ","), strip_spaces_and_tabs)
-    ids = F.transform(F.filter(pieces, lambda p: p.rlike(_DIGITS)), lambda p: p.try_cast("bigint"))
-    return F.coalesce(F.filter(ids, lambda i: i.isNotNull()), F.array().cast("array<bigint>"))
+    ids = F.regexp_extract_all(c, F.lit(_LIST_ID), 1).try_cast("array<bigint>")
+    return F.coalesce(F.array_compact(ids), F.array().cast("array<bigint>"))
 
 
 def missing_spelling(c: Column) -> Column:

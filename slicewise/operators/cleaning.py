@@ -65,11 +65,12 @@ def parse_trip_columns(raw_trips: DataFrame) -> DataFrame:
 def clean_deliveries(raw_trips: DataFrame) -> DataFrame:
     """One typed trip per order.
 
-    Copies of a trip are identical rows, so deduplicating on ``order_id`` keeps any of them; the
-    dedupe is an aggregation with a map-side partial step, so a re-sent burst is collapsed before
-    the shuffle. Parsing runs after the dedupe, on one row per order.
+    Copies of a trip are identical rows, so a distinct over the whole row keeps one per order.
+    It is a hash aggregation whose map-side partial step collapses copies inside each input task
+    before the shuffle, so even a trip re-sent a huge number of times moves only once per task.
+    Parsing runs after the dedupe, on one row per order.
     """
-    return parse_trip_columns(raw_trips.dropDuplicates(["order_id"]))
+    return parse_trip_columns(raw_trips.distinct())
 
 
 def clean_recipes(raw_recipes: DataFrame) -> DataFrame:

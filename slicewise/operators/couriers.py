@@ -226,10 +226,11 @@ def signup_cohort_activity(runners: DataFrame, deliveries: DataFrame,
 
 def cancellation_breakdown(deliveries: DataFrame) -> DataFrame:
     """Orders per cancellation reason (case-folded), or 'delivered', with each share."""
-    total = deliveries.select(F.count("*")).scalar()
     reason = F.coalesce(F.lower("cancellation"), F.lit("delivered"))
-    return deliveries.groupBy(reason.alias("reason")).agg(F.count("*").alias("orders")) \
-        .select("reason", "orders", (F.col("orders") / total).alias("share"))
+    counts = deliveries.groupBy(reason.alias("reason")).agg(F.count("*").alias("orders"))
+    # The total comes from the per-reason counts, whose exchange the subquery reuses.
+    total = counts.select(F.sum("orders")).scalar()
+    return counts.select("reason", "orders", (F.col("orders") / total).alias("share"))
 
 
 def cancellation_rate_by_hour(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -157,9 +157,10 @@ def unrated_deliveries(lines: DataFrame, deliveries: DataFrame, ratings: DataFra
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Ratings per score and each score's share of all ratings."""
-    total = ratings.select(F.count("*")).scalar()
-    return ratings.groupBy("rating").agg(F.count("*").alias("ratings")) \
-        .select("rating", "ratings", (F.col("ratings") / total).alias("share"))
+    counts = ratings.groupBy("rating").agg(F.count("*").alias("ratings"))
+    # The total comes from the per-score counts, whose exchange the subquery reuses.
+    total = counts.select(F.sum("ratings")).scalar()
+    return counts.select("rating", "ratings", (F.col("ratings") / total).alias("share"))
 
 
 def runner_avg_rating(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
