@@ -125,19 +125,22 @@ def unknown_reference_ids(lines: DataFrame, deliveries: DataFrame, names: DataFr
     known_toppings = broadcast_if_small(toppings.select(F.col("topping_id").alias("id")))
     known_runners = broadcast_if_small(runners.select("runner_id"))
 
-    def summary(kind: str, df: DataFrame, id_col: str) -> DataFrame:
-        return df.agg(F.count("*").alias("rows"),
-                      F.count_distinct(id_col).alias("distinct_ids")) \
+    def summary(kind: str, per_id: DataFrame, id_col: str) -> DataFrame:
+        return per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+                          F.count(id_col).alias("distinct_ids")) \
             .select(F.lit(kind).alias("kind"), "rows", "distinct_ids")
 
-    pizzas = lines.where(F.col("pizza_id").isNotNull()) \
-        .join(known_pizzas, "pizza_id", "left_anti")
+    # Each reference is counted per id first (map-side partial counts), so the anti joins see
+    # one row per id however often a popular id occurs.
+    pizzas = lines.where(F.col("pizza_id").isNotNull()).groupBy("pizza_id") \
+        .agg(F.count("*").alias("n")).join(known_pizzas, "pizza_id", "left_anti")
     parts = [summary("pizza", pizzas, "pizza_id")]
     for kind, col in (("exclusion", "exclusion_ids"), ("extra", "extra_ids")):
-        ids = lines.select(F.explode(col).alias("id")).join(known_toppings, "id", "left_anti")
+        ids = lines.select(F.explode(col).alias("id")).groupBy("id") \
+            .agg(F.count("*").alias("n")).join(known_toppings, "id", "left_anti")
         parts.append(summary(kind, ids, "id"))
-    couriers = deliveries.where(F.col("runner_id").isNotNull()) \
-        .join(known_runners, "runner_id", "left_anti")
+    couriers = deliveries.where(F.col("runner_id").isNotNull()).groupBy("runner_id") \
+        .agg(F.count("*").alias("n")).join(known_runners, "runner_id", "left_anti")
     parts.append(summary("runner", couriers, "runner_id"))
     out = parts[0]
     for part in parts[1:]:

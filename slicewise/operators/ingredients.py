@@ -157,15 +157,19 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     """How often each known topping went into delivered pizzas, after removals and additions.
 
     A line's ingredients are its recipe with every excluded id removed, plus its extras. They are
-    exploded and counted with map-side partial aggregation; only per-topping counts shuffle.
+    exploded and summed with map-side partial aggregation; only per-topping sums shuffle.
     """
-    delivered = lines.join(delivered_orders(deliveries), "order_id", "left_semi")
+    # Identical lines of an order collapse to one weighted row before the join, so an order with
+    # a great many repeated lines moves once per task.
+    weighted = lines.groupBy("order_id", "pizza_id", "exclusion_ids", "extra_ids") \
+        .agg(F.count("*").alias("n"))
+    delivered = weighted.join(delivered_orders(deliveries), "order_id", "left_semi")
     with_recipe = delivered.join(broadcast_if_small(recipes.select("pizza_id", "topping_ids")),
                                  "pizza_id", "left")
     kept = F.filter(F.coalesce(F.col("topping_ids"), F.array().cast("array<bigint>")),
                     lambda t: ~F.array_contains(F.col("exclusion_ids"), t))
-    used = with_recipe.select(F.explode(F.concat(kept, F.col("extra_ids"))).alias("topping_id"))
-    counts = used.groupBy("topping_id").agg(F.count("*").alias("uses"))
+    used = with_recipe.select("n", F.explode(F.concat(kept, F.col("extra_ids"))).alias("topping_id"))
+    counts = used.groupBy("topping_id").agg(F.sum("n").alias("uses"))
     return counts.join(broadcast_if_small(toppings.select("topping_id", "topping_name")),
                        "topping_id").select("topping_id", "topping_name", "uses") \
         .orderBy(F.desc("uses"), "topping_id")

@@ -45,10 +45,10 @@ def pizzas_by_type(lines: DataFrame, deliveries: DataFrame, names: DataFrame) ->
 
 def customer_pizza_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Pizzas per customer and menu item, all orders, sorted by item name."""
-    named = lines.select("customer_id", "pizza_id") \
-        .join(broadcast_if_small(names.select("pizza_id", "pizza_name")), "pizza_id")
+    counts = lines.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("n"))
+    named = counts.join(broadcast_if_small(names.select("pizza_id", "pizza_name")), "pizza_id")
     return named.groupBy("customer_id", "pizza_name") \
-        .agg(F.count("*").alias("pizzas")) \
+        .agg(F.sum("n").cast("bigint").alias("pizzas")) \
         .orderBy("pizza_name", "customer_id")
 
 

@@ -55,11 +55,18 @@ def _best():
 
 def accepted_ratings(batch: DataFrame, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One kept rating per newly rated delivered order: order_id, customer_id, rating."""
-    checked = _checked_batch(batch, stored, deliveries).where(_eligible())
-    kept = checked.groupBy("order_key").agg(F.max(_best()).alias("best"))
-    return kept.select(F.col("order_key").alias("order_id"),
-                       (-F.col("best.neg_customer")).alias("customer_id"),
-                       F.col("best.rating").alias("rating"))
+    # The row-level checks run first and the best row per order is chosen by an aggregation
+    # (map-side partial step), so the order-level checks join one row per order, however many
+    # times an order was rated.
+    typed = batch.select(id_from_text(F.col("order_id")).alias("order_id"),
+                         id_from_text(F.col("customer_id")).alias("customer_key"), "rating")
+    valid = typed.where(F.col("order_id").isNotNull() & F.col("rating").between(1, 5))
+    best = valid.groupBy("order_id").agg(F.max(_best()).alias("best"))
+    delivered = deliveries.where(F.col("delivered")).select("order_id")
+    fresh = best.join(delivered, "order_id", "left_semi") \
+        .join(stored.select("order_id"), "order_id", "left_anti")
+    return fresh.select("order_id", (-F.col("best.neg_customer")).alias("customer_id"),
+                        F.col("best.rating").alias("rating"))
 
 
 def number_consecutively(df: DataFrame, order_col: str, start: F.Column,

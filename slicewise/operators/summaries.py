@@ -46,8 +46,8 @@ def customer_favourite_pizza(lines: DataFrame, names: DataFrame) -> DataFrame:
     partial step, so a customer with a large share of all lines is no hot spot.
     """
     item_names = broadcast_if_small(names.select("pizza_id", "pizza_name"))
-    counts = lines.join(item_names.select("pizza_id"), "pizza_id", "left_semi") \
-        .groupBy("customer_id", "pizza_id").agg(F.count("*").alias("pizzas"))
+    counts = lines.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("pizzas")) \
+        .join(item_names.select("pizza_id"), "pizza_id", "left_semi")
     best = counts.groupBy("customer_id").agg(
         F.max(F.struct(F.col("pizzas"), (-F.col("pizza_id")).alias("neg_id"))).alias("b"))
     chosen = best.select("customer_id", (-F.col("b.neg_id")).alias("pizza_id"),
