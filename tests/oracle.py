@@ -43,18 +43,17 @@ def normalise(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
 
 
-def mismatch(spark_df, data_dir: str, sql: str, ordered: bool = False) -> str | None:
-    """None when the Spark frame and the SQL give the same columns and rows, else a summary."""
+def mismatch(spark_df, data_dir: str, sql: str, sorted_by: str | None = None) -> str | None:
+    """None when the Spark frame and the SQL give the same columns and rows (as multisets), and
+    the Spark rows are in ascending ``sorted_by`` order when given; else a summary."""
     columns, expected = duckdb_rows(data_dir, sql)
     if list(spark_df.columns) != columns:
         return f"columns differ: spark {spark_df.columns} vs sql {columns}"
     got = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        a = [tuple(_norm(v) for v in r) for r in got]
-        b = [tuple(_norm(v) for v in r) for r in expected]
-        key_len = 1
-        if [r[:key_len] for r in a] != [r[:key_len] for r in b]:
-            return "row order differs"
+    if sorted_by is not None:
+        keys = [r[columns.index(sorted_by)] for r in got]
+        if keys != sorted(keys):
+            return f"rows are not sorted by {sorted_by}"
     a, b = normalise(got), normalise(expected)
     if a == b:
         return None
