@@ -7,8 +7,10 @@ half-written table behind, and starting it again gives the tables of one uninter
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slicewise.operators import ratings
 from slicewise.plans.inputs import Inputs, store_for
@@ -16,23 +18,26 @@ from slicewise.session import work_dir
 from slicewise.sources.raw import RAW_TABLES, read_raw
 
 
-def _counts(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per stored table with its row count, each counted by its own small aggregate."""
-    out = None
-    for name, table in counts:
-        part = table.agg(F.count("*").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+_COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
+                        T.StructField("rows", T.LongType())])
+
+
+def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+    """One row per stored table with the row count observed while it was written."""
+    return spark.createDataFrame(counts, _COUNTS)
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Store each raw feed, read with its declared schema and otherwise unchanged, replacing the
     previous copy; returns each table's stored row count."""
     store = store_for(spark, data_dir, store_root)
-    stored = [(name, store.replace(f"raw/{name}", read_raw(spark, data_dir, name)))
-              for name in RAW_TABLES]
-    return _counts(spark, stored)
+
+    def store_feed(name: str) -> tuple[str, int]:
+        return name, store.replace_counted(f"raw/{name}", read_raw(spark, data_dir, name))[1]
+
+    # The feeds are independent, so their copy jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return _counts(spark, list(pool.map(store_feed, RAW_TABLES)))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -48,13 +53,14 @@ def nightly_refresh(spark: SparkSession, data_dir: str, store_root: str | None =
     store = store_for(spark, data_dir, store_root)
     load_raw_tables(spark, data_dir, store_root).collect()
     raw = Inputs(spark, data_dir)
-    lines = store.replace("lines", raw.lines)
-    deliveries = store.replace("deliveries", raw.deliveries)
-    recipes = store.replace("recipes", raw.recipes)
+    lines, n_lines = store.replace_counted("lines", raw.lines)
+    deliveries, n_deliveries = store.replace_counted("deliveries", raw.deliveries)
+    _, n_recipes = store.replace_counted("recipes", raw.recipes)
     current = store.read("ratings") if store.exists("ratings") else raw.stored_ratings
-    ratings_table = store.replace(
+    ratings_table, n_ratings = store.replace_counted(
         "ratings", ratings.ratings_append(current, store.read("raw/customerratings"), deliveries))
-    report = store.replace("delivery_report",
-                           ratings.delivery_report(lines, deliveries, ratings_table))
-    return _counts(spark, [("lines", lines), ("deliveries", deliveries), ("recipes", recipes),
-                           ("ratings", ratings_table), ("delivery_report", report)])
+    _, n_report = store.replace_counted(
+        "delivery_report", ratings.delivery_report(lines, deliveries, ratings_table))
+    return _counts(spark, [("lines", n_lines), ("deliveries", n_deliveries),
+                           ("recipes", n_recipes), ("ratings", n_ratings),
+                           ("delivery_report", n_report)])

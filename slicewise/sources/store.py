@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^(\d{12})-([0-9a-f]{32})$")
 
@@ -59,10 +60,17 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return a scan of what was stored."""
+        return self.replace_counted(name, df)[0]
+
+    def replace_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``replace``, also returning the number of rows written, observed during the write
+        itself rather than by scanning the table again."""
         versions = self._committed(name)
         sequence = int(_VERSION.match(versions[-1]).group(1)) + 1 if versions else 1
         version = f"{sequence:012d}-{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(target)
+        observed = Observation(f"rows-{version}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+            .parquet(target)
         self._fs().create(self._path(name, "_commits", version)).close()
-        return self.spark.read.parquet(target)
+        return self.spark.read.parquet(target), int(observed.get["rows"])

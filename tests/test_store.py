@@ -27,3 +27,21 @@ def test_load_raw_tables_round_trip(spark, odd_dir, tmp_path):
         assert out[name] == source.count()
         assert stored.schema == source.schema
         assert normalise(stored.collect()) == normalise(source.collect())
+
+
+def test_nightly_refresh_restart_gives_one_run(spark, tmp_path):
+    from seed import write_feeds
+    from slicewise.sources import TableStore as Store
+
+    feeds = write_feeds(str(tmp_path / "feeds"))
+    root = str(tmp_path / "store")
+    first = sorted(tuple(r) for r in refresh.nightly_refresh(spark, feeds, root).collect())
+    store = Store(spark, root)
+    ratings = normalise(store.read("ratings").collect())
+    # A rerun after a stop part way (a version folder written but never committed) and a plain
+    # rerun both leave the tables of one run; no rating is appended twice.
+    (tmp_path / "store" / "ratings" / ("000000000099-" + "f" * 32)).mkdir()
+    second = sorted(tuple(r) for r in refresh.nightly_refresh(spark, feeds, root).collect())
+    assert first == second
+    assert normalise(store.read("ratings").collect()) == ratings
+    assert store.read("delivery_report").count() == dict(first)["delivery_report"]
