@@ -65,12 +65,14 @@ def parse_trip_columns(raw_trips: DataFrame) -> DataFrame:
 def clean_deliveries(raw_trips: DataFrame) -> DataFrame:
     """One typed trip per order.
 
-    Copies of a trip are identical rows, so a distinct over the whole row keeps one per order.
-    It is a hash aggregation whose map-side partial step collapses copies inside each input task
-    before the shuffle, so even a trip re-sent a huge number of times moves only once per task.
-    Parsing runs after the dedupe, on one row per order.
+    Copies of a trip are identical rows, so deduplicating on ``order_id`` keeps any of them. The
+    dedupe is an aggregation keyed on ``order_id`` alone with a map-side partial step: copies
+    collapse inside each input task before the shuffle, so even a trip re-sent a huge number of
+    times moves once per task. Keeping the key to ``order_id`` also keeps filters on parsed
+    columns above the dedupe, so each kept row is parsed once, and lets Catalyst drop columns a
+    report does not use.
     """
-    return parse_trip_columns(raw_trips.distinct())
+    return parse_trip_columns(raw_trips.dropDuplicates(["order_id"]))
 
 
 def clean_recipes(raw_recipes: DataFrame) -> DataFrame:
