@@ -21,23 +21,27 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when its row count is within the bound; otherwise
-    leave the choice (shuffle join, or a runtime broadcast by adaptive execution) to Spark."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Hint a broadcast join for ``df`` only when its row count is within the bound (default
+    ``BROADCAST_ROW_LIMIT``); otherwise leave the choice (shuffle join, or a runtime broadcast
+    by adaptive execution) to Spark."""
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return F.broadcast(df) if fits(df, limit) else df
 
 
 def inline_map(df: DataFrame, key: str, value: str | Column,
-               max_entries: int = INLINE_MAP_LIMIT) -> Column | None:
+               max_entries: int | None = None) -> Column | None:
     """A literal ``map`` column from a small two-column table, or None when it is too large.
 
-    The rows are fetched once (at most ``max_entries + 1``) and become part of the plan, so the
-    lookup costs no join at all. Callers fall back to a join when None is returned.
+    The rows are fetched once (at most ``max_entries + 1``, default ``INLINE_MAP_LIMIT``) and
+    become part of the plan, so the lookup costs no join at all. Callers fall back to a join
+    when None is returned.
     """
+    limit = INLINE_MAP_LIMIT if max_entries is None else max_entries
     value_col = F.col(value) if isinstance(value, str) else value
     rows = df.select(F.col(key).alias("k"), value_col.alias("v")).where(F.col("k").isNotNull()) \
-        .limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
+        .limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
     if not rows:
         return None

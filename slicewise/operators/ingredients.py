@@ -63,8 +63,9 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
     Changes are exploded and deduplicated per (order, item, kind, id) with map-side partial
     aggregation, so each group's collected set is bounded by the number of known toppings.
     """
-    known = _known_pizzas(lines, names)
-    keys = ["order_id", "pizza_id"]
+    item_names = broadcast_if_small(names.select("pizza_id", "pizza_name"))
+    known = lines.join(item_names, "pizza_id")
+    keys = ["order_id", "pizza_name"]
     name_map = inline_map(toppings, "topping_id", "topping_name")
     if name_map is not None:
         # One aggregation: every line yields its (possibly empty) list of named changes, and
@@ -89,7 +90,6 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
             F.array_sort(F.collect_list(F.when(F.col("kind") == "X", entry))).alias("x"),
             F.array_sort(F.collect_list(F.when(F.col("kind") == "A", entry))).alias("a"))
         groups = known.select(*keys).distinct().join(collected, keys, "left")
-    item_names = broadcast_if_small(names.select("pizza_id", "pizza_name"))
 
     def joined(c: str) -> Column:
         return F.array_join(F.transform(F.coalesce(F.col(c), F.array()),
@@ -101,8 +101,7 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
         F.col("pizza_name"), F.lit("  "),
         F.when(has_x, F.concat(F.lit("Exclude-"), joined("x"))).otherwise(F.lit("")),
         F.when(has_a, F.concat(F.lit(",  Extra "), joined("a"))).otherwise(F.lit("")))
-    return groups.join(item_names, "pizza_id").select("order_id", "pizza_name",
-                                                       label.alias("label"))
+    return groups.select("order_id", "pizza_name", label.alias("label"))
 
 
 def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -48,3 +48,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert before == after
+
+
+@pytest.mark.parametrize("name", ["order_labels", "line_labels", "pizzas_by_type",
+                                  "unknown_reference_ids", "ingredient_usage",
+                                  "customer_favourite_pizza", "standard_ingredients"])
+def test_join_fallback_for_large_dimensions_gives_same_rows(spark, small_dir, monkeypatch, name):
+    from slicewise.functions import lookups
+
+    inlined = normalise(getattr(reports, name)(spark, small_dir).collect())
+    monkeypatch.setattr(lookups, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(lookups, "INLINE_MAP_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(reports, name)(spark, small_dir)
+        assert "BroadcastHashJoin" not in plan_text(df)
+        joined = normalise(df.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joined == inlined
