@@ -12,10 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 def minute_index(ts: Column) -> Column:
-    """Whole minutes since 1970-01-01 00:00 of a timestamp truncated to its minute."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, ts)
-    return F.floor(seconds / F.lit(60)).cast("bigint")
+    """Whole minutes since 1970-01-01 00:00 of a timestamp truncated to its minute.
+
+    Built from the calendar date, hour and minute fields, so no time-zone conversion is
+    involved for ``timestamp_ntz`` values.
+    """
+    days = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1)))
+    return (days.cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
 
 
 def minute_gap(start: Column, end: Column) -> Column:

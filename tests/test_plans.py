@@ -67,3 +67,16 @@ def test_join_fallback_for_large_dimensions_gives_same_rows(spark, small_dir, mo
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert joined == inlined
+
+
+@pytest.mark.parametrize("name", ["runner_avg_times", "order_prep_time", "delivery_time_range",
+                                  "volume_by_hour", "weekday_hour_volume", "daily_revenue",
+                                  "runner_weekly_deliveries"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, name):
+    utc = normalise(getattr(reports, name)(spark, small_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = normalise(getattr(reports, name)(spark, small_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
