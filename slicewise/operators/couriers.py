@@ -260,3 +260,34 @@ def approx_prep_time_quantiles(deliveries: DataFrame, lines: DataFrame,
 
 def registered_runners(runners: DataFrame) -> DataFrame:
     return broadcast_if_small(runners.select("runner_id", "registration_date"))
+
+
+def cancellation_reasons_by_runner(deliveries: DataFrame) -> DataFrame:
+    """Cancelled orders per courier and reason (case-folded), to see who is hit by restaurant,
+    customer or courier cancellations."""
+    cancelled = deliveries.where(~F.col("delivered"))
+    return cancelled.groupBy("runner_id", F.lower("cancellation").alias("reason")) \
+        .agg(F.count("*").alias("orders"))
+
+
+def runner_duration_outliers(deliveries: DataFrame, band_km: int = 5,
+                             deviations: float = 3.0) -> DataFrame:
+    """Delivered trips whose ride time is more than ``deviations`` standard deviations above the
+    mean ride time of the same courier and distance band.
+
+    The per-(courier, band) statistics are an aggregation with a map-side partial step, joined
+    back to the trips on their keys; no window collects a courier's trips into one task.
+    """
+    trips = _timed_trips(deliveries).select(
+        "order_id", "runner_id", "duration_min",
+        (F.floor(F.col("distance_km") / band_km) * band_km).cast("int").alias("band_km"))
+    stats = trips.groupBy(F.col("runner_id").alias("stat_runner"),
+                          F.col("band_km").alias("stat_band")).agg(
+        F.avg("duration_min").alias("band_mean_min"),
+        F.stddev_pop("duration_min").alias("band_sd_min"))
+    keys = F.col("runner_id").eqNullSafe(F.col("stat_runner")) & \
+        (F.col("band_km") == F.col("stat_band"))
+    joined = trips.join(stats, keys).select(
+        "order_id", "runner_id", "band_km", "duration_min", "band_mean_min", "band_sd_min")
+    limit = F.col("band_mean_min") + F.lit(deviations) * F.col("band_sd_min")
+    return joined.where((F.col("band_sd_min") > 0) & (F.col("duration_min") > limit))

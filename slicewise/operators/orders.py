@@ -137,3 +137,20 @@ def approx_daily_customers(lines: DataFrame, relative_sd: float = 0.01) -> DataF
     """
     return lines.groupBy(F.to_date("order_time").alias("day")).agg(
         F.approx_count_distinct("customer_id", relative_sd).cast("bigint").alias("customers"))
+
+
+def customer_monthly_retention(lines: DataFrame) -> DataFrame:
+    """Loyalty by cohort: for customers grouped by the month of their first order, how many
+    ordered in that month and in each later month (``months_after`` 0, 1, ...).
+
+    Customers are reduced to one row per active month (map-side partial aggregation, so a
+    customer with a very large share of all lines adds at most one row per month and task),
+    and the first month comes from the same rows.
+    """
+    month = F.trunc(F.to_date("order_time"), "month")
+    active = lines.groupBy("customer_id", month.alias("month")).agg(F.count("*").alias("_n"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(first, "customer_id")
+    offset = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    return joined.groupBy("cohort_month", offset.alias("months_after")) \
+        .agg(F.count("*").alias("customers"))

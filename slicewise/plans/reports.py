@@ -127,6 +127,10 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.approx_daily_customers(Inputs(spark, data_dir).lines)
 
 
+def customer_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_monthly_retention(Inputs(spark, data_dir).lines)
+
+
 # Couriers and trips.
 
 
@@ -216,6 +220,14 @@ def approx_prep_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return couriers.approx_prep_time_quantiles(i.deliveries, i.lines)
 
 
+def cancellation_reasons_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return couriers.cancellation_reasons_by_runner(Inputs(spark, data_dir).deliveries)
+
+
+def runner_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return couriers.runner_duration_outliers(Inputs(spark, data_dir).deliveries)
+
+
 # Ingredients.
 
 
@@ -292,6 +304,11 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
     return pricing.top_customers_by_revenue(i.lines, i.deliveries, k)
 
 
+def pizza_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return pricing.pizza_revenue_mix(i.lines, i.deliveries, i.names)
+
+
 # Ratings.
 
 

@@ -55,3 +55,20 @@ def test_size_fit_matches_closed_form(spark, small_dir):
     assert math.isclose(row["slope"], sxy / sxx, rel_tol=1e-9)
     assert math.isclose(row["intercept"], my - sxy / sxx * mx, rel_tol=1e-9, abs_tol=1e-9)
     assert math.isclose(row["correlation"], sxy / math.sqrt(sxx * syy), rel_tol=1e-9)
+
+
+def test_duration_outliers_match_a_direct_computation(spark, small_dir):
+    import statistics
+
+    trips = [r for r in Inputs(spark, small_dir).deliveries.collect()
+             if r["delivered"] and r["distance_km"] is not None and (r["duration_min"] or 0) > 0]
+    groups: dict = {}
+    for r in trips:
+        groups.setdefault((r["runner_id"], int(r["distance_km"] // 5) * 5), []).append(r)
+    expected = set()
+    for key, rows in groups.items():
+        durations = [r["duration_min"] for r in rows]
+        mean, sd = statistics.fmean(durations), statistics.pstdev(durations)
+        expected |= {r["order_id"] for r in rows if sd > 0 and r["duration_min"] > mean + 3 * sd}
+    got = {r["order_id"] for r in reports.runner_duration_outliers(spark, small_dir).collect()}
+    assert got == expected and got
