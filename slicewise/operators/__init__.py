@@ -21,19 +21,19 @@ from slicewise.operators import (
 )
 
 __all__ = ["cleaning", "couriers", "facts", "ingredients", "orders", "pricing", "ratings",
-           "reference_sql", "reference_sql_names", "summaries"]
+           "duckdb_sql", "duckdb_sql_names", "summaries"]
 
 _CLEANED_VIEWS = "cleaned_views.sql"
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     """Names of the reports that have a DuckDB version."""
     files = resources.files(__name__).iterdir()
     return sorted(f.name[:-4] for f in files
                   if f.name.endswith(".sql") and f.name != _CLEANED_VIEWS)
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The DuckDB version of a report as one statement.
 
     Report files may use the cleaned relations ``lines``, ``deliveries`` and ``recipes``; their

@@ -119,7 +119,7 @@ def missing_value_audit(raw_lines: DataFrame, raw_trips: DataFrame) -> DataFrame
 
 def unknown_reference_ids(lines: DataFrame, deliveries: DataFrame, names: DataFrame,
                           toppings: DataFrame, runners: DataFrame) -> DataFrame:
-    """References to menu items, toppings and couriers that the reference tables do not know.
+    """References to menu items, toppings and couriers that the menu and courier tables do not know.
 
     Always four rows (pizza, exclusion, extra, runner), each a global aggregate.
     """
