@@ -14,4 +14,8 @@ Layout:
 - ``streaming``: Structured Streaming versions of the cleaning, counting and rating jobs.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["__version__", "functions", "operators", "plans", "sources", "streaming"]
+
+# Release of the jobs. Stored tables and stream checkpoints live under a folder named after it,
+# so a release that changes what a job writes never resumes another release's state.
+__version__ = "0.1.0"

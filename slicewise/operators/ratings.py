@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slicewise.functions.numbers import metres, round_ratio
 from slicewise.functions.text import id_from_text
 from slicewise.functions.time import minute_index
+from slicewise.session import work_dir
 from slicewise.operators.facts import order_facts
 
 RATING_COLUMNS = ["rating_id", "customer_id", "order_id", "rating"]
@@ -78,6 +79,7 @@ def number_consecutively(df: DataFrame, order_col: str, start: F.Column,
     partition (one small row per partition), and each row's id is its partition's offset plus
     its position inside the partition.
     """
+    work_dir(df.sparkSession)
     ordered = df.orderBy(order_col).checkpoint(eager=True)
     indexed = ordered.withColumn("_part", F.spark_partition_id()) \
         .withColumn("_pos", F.monotonically_increasing_id() - (F.spark_partition_id()
@@ -114,6 +116,7 @@ def rating_rejects(batch: DataFrame, stored: DataFrame, deliveries: DataFrame) -
     Rows get an id and are checkpointed, so the row chosen as kept among identical candidates is
     the same row in both uses below.
     """
+    work_dir(batch.sparkSession)
     checked = _checked_batch(batch.withColumn("_row", F.monotonically_increasing_id()),
                              stored, deliveries).checkpoint(eager=True)
     # Same choice as the append (highest rating, smallest customer id, NULL last); remaining

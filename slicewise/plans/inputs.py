@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slicewise import __version__
 from slicewise.operators import cleaning, ratings
 from slicewise.session import work_dir
 from slicewise.sources.raw import RawFeeds
@@ -18,10 +19,15 @@ def dataset_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def release_dir(spark: SparkSession) -> str:
+    """This release's folder inside the shared work folder."""
+    return f"{work_dir(spark)}/slicewise-{__version__}"
+
+
 def store_for(spark: SparkSession, data_dir: str, store_root: str | None = None) -> TableStore:
     """The table store of one folder of feeds, under the session's shared work folder unless a
     root is given."""
-    root = store_root or f"{work_dir(spark)}/tables/{dataset_key(data_dir)}"
+    root = store_root or f"{release_dir(spark)}/tables/{dataset_key(data_dir)}"
     return TableStore(spark, root)
 
 
@@ -69,3 +75,34 @@ class Inputs:
                                             self.deliveries)
         return self.stored_ratings.select("customer_id", "order_id", "rating") \
             .unionByName(accepted.select("customer_id", "order_id", "rating"))
+
+
+class StoredInputs(Inputs):
+    """Like ``Inputs``, but the cleaned tables come from the store that ``nightly_refresh``
+    filled, when it holds them: reports then scan typed Parquet instead of re-parsing the raw
+    feeds, and every report of a night sees the same tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
+        super().__init__(spark, data_dir)
+        self.store = store or store_for(spark, data_dir)
+
+    def _stored(self, name: str, computed):
+        return self.store.read(name) if self.store.exists(name) else computed
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._stored("lines", super().lines)
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return self._stored("deliveries", super().deliveries)
+
+    @cached_property
+    def recipes(self) -> DataFrame:
+        return self._stored("recipes", super().recipes)
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        if self.store.exists("ratings"):
+            return self.store.read("ratings").select("customer_id", "order_id", "rating")
+        return super().ratings

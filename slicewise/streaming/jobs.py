@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from slicewise.functions.numbers import pizza_price
 from slicewise.functions.text import id_from_text
 from slicewise.operators import cleaning, ratings
-from slicewise.plans.inputs import dataset_key
-from slicewise.session import work_dir
+from slicewise.plans.inputs import dataset_key, release_dir
 from slicewise.sources.raw import RAW_SCHEMAS
 from slicewise.streaming.sinks import BatchLog
 
@@ -41,7 +40,7 @@ def feed_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{work_dir(spark)}/streams/{dataset_key(data_dir)}/{job}"
+    return f"{release_dir(spark)}/streams/{dataset_key(data_dir)}/{job}"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:

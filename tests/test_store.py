@@ -45,3 +45,18 @@ def test_nightly_refresh_restart_gives_one_run(spark, tmp_path):
     assert first == second
     assert normalise(store.read("ratings").collect()) == ratings
     assert store.read("delivery_report").count() == dict(first)["delivery_report"]
+
+
+def test_reports_on_stored_tables_equal_reports_on_raw_feeds(spark, small_dir, tmp_path):
+    from slicewise.operators import couriers, pricing, summaries
+    from slicewise.plans import Inputs, StoredInputs
+
+    root = str(tmp_path / "store")
+    refresh.nightly_refresh(spark, small_dir, root)
+    stored = StoredInputs(spark, small_dir, TableStore(spark, root))
+    raw = Inputs(spark, small_dir)
+    for build in (lambda i: couriers.runner_avg_times(i.deliveries, i.lines),
+                  lambda i: pricing.net_profit(i.lines, i.deliveries),
+                  lambda i: summaries.runner_scorecard(i.runners, i.deliveries, i.lines,
+                                                       i.ratings)):
+        assert normalise(build(stored).collect()) == normalise(build(raw).collect())
