@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.lookups import broadcast_if_small, inline_map
 from slicewise.operators.facts import delivered_orders
+from slicewise.session import work_dir
 
 
 def _known_pizzas(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -136,7 +137,10 @@ def _line_names_by_join(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     Lines get a row id, their list elements are joined to the topping table and regrouped per
     line (a group holds one line's own list), then the names go back onto the lines.
     """
-    keyed = lines.withColumn("line_id", F.monotonically_increasing_id())
+    # The ids are fixed by a checkpoint, so both uses below see the same id for a line even if
+    # a lost task recomputes its input in another order.
+    work_dir(lines.sparkSession)
+    keyed = lines.withColumn("line_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     elements = _tagged_changes(keyed, ["line_id"]) \
         .join(toppings.select("topping_id", "topping_name"), "topping_id")
     entry = F.struct("pos", "topping_name")

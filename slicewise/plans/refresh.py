@@ -51,14 +51,20 @@ def nightly_refresh(spark: SparkSession, data_dir: str, store_root: str | None =
     """
     work_dir(spark)
     store = store_for(spark, data_dir, store_root)
-    load_raw_tables(spark, data_dir, store_root).collect()
     raw = Inputs(spark, data_dir)
-    lines, n_lines = store.replace_counted("lines", raw.lines)
-    deliveries, n_deliveries = store.replace_counted("deliveries", raw.deliveries)
-    _, n_recipes = store.replace_counted("recipes", raw.recipes)
+    # The raw copies and the three cleaned tables do not depend on each other: their write
+    # jobs run side by side. Ratings need the stored trips, and the report needs all of them.
+    jobs = {f"raw/{name}": read_raw(spark, data_dir, name) for name in RAW_TABLES}
+    jobs.update({"lines": raw.lines, "deliveries": raw.deliveries, "recipes": raw.recipes})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = dict(zip(jobs, pool.map(lambda item: store.replace_counted(*item),
+                                          jobs.items())))
+    lines, n_lines = written["lines"]
+    deliveries, n_deliveries = written["deliveries"]
+    n_recipes = written["recipes"][1]
     current = store.read("ratings") if store.exists("ratings") else raw.stored_ratings
     ratings_table, n_ratings = store.replace_counted(
-        "ratings", ratings.ratings_append(current, store.read("raw/customerratings"), deliveries))
+        "ratings", ratings.ratings_append(current, written["raw/customerratings"][0], deliveries))
     _, n_report = store.replace_counted(
         "delivery_report", ratings.delivery_report(lines, deliveries, ratings_table))
     return _counts(spark, [("lines", n_lines), ("deliveries", n_deliveries),
