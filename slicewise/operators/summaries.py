@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.lookups import broadcast_if_small
 from slicewise.functions.numbers import PAY_PER_KM, mileage_pay, pizza_price
-from slicewise.operators.pricing import revenue_by_runner
-from slicewise.operators.ratings import runner_avg_rating
+from slicewise.operators.facts import order_facts
 
 
 def customer_summary(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -59,25 +58,34 @@ def customer_favourite_pizza(lines: DataFrame, names: DataFrame) -> DataFrame:
 def runner_scorecard(runners: DataFrame, deliveries: DataFrame, lines: DataFrame,
                      ratings: DataFrame, per_km: str = PAY_PER_KM) -> DataFrame:
     """Per courier (registered or seen on a trip): registration, orders, deliveries, success
-    rate, delivered km, revenue, mileage pay and mean rating."""
-    trips = deliveries.groupBy("runner_id").agg(
+    rate, delivered km, revenue, mileage pay and mean rating.
+
+    Every measure comes from one row per trip (with its order's revenue and ratings attached),
+    grouped once by courier, so the trips are deduplicated and shuffled once for all measures.
+    """
+    revenue = order_facts(lines).select("order_id", "revenue")
+    rated = ratings.groupBy("order_id").agg(F.sum("rating").alias("rating_sum"),
+                                            F.count("rating").alias("rating_n"))
+    trips = deliveries.select("order_id", "runner_id", "delivered", "distance_km") \
+        .join(revenue, "order_id", "left").join(rated, "order_id", "left")
+    delivered = F.col("delivered")
+    per_runner = trips.groupBy("runner_id").agg(
         F.count("*").alias("orders"),
-        F.count_if("delivered").alias("delivered"),
-        F.sum(F.when(F.col("delivered"), F.col("distance_km"))).alias("total_km"))
-    registered = runners.select("runner_id", "registration_date")
-    card = registered.join(trips, "runner_id", "full_outer")
-    # Trips without a courier form their own row; null-safe keys keep its revenue and rating.
-    for part in (revenue_by_runner(lines, deliveries),
-                 runner_avg_rating(ratings, deliveries).select("runner_id", "avg_rating")):
-        part = part.withColumnRenamed("runner_id", "_rid")
-        card = card.join(part, card["runner_id"].eqNullSafe(part["_rid"]), "left").drop("_rid")
+        F.count_if(delivered).alias("delivered"),
+        F.sum(F.when(delivered, F.col("distance_km"))).alias("total_km"),
+        F.sum(F.when(delivered, F.col("revenue"))).alias("revenue"),
+        (F.sum("rating_sum") / F.sum("rating_n")).alias("avg_rating"))
+    # Runner ids of the registry are never NULL, so trips without a courier keep their own row.
+    card = runners.select("runner_id", "registration_date") \
+        .join(per_runner, "runner_id", "full_outer")
     total_km = F.coalesce(F.col("total_km"), F.lit(0)).cast("decimal(20,3)")
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-    delivered = F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint")
+    delivered_orders = F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint")
     return card.select(
         "runner_id", "registration_date",
-        orders.alias("orders"), delivered.alias("delivered"),
-        F.when(orders > 0, F.floor(delivered * 100 / orders)).cast("bigint").alias("success_pct"),
+        orders.alias("orders"), delivered_orders.alias("delivered"),
+        F.when(orders > 0, F.floor(delivered_orders * 100 / orders)).cast("bigint")
+        .alias("success_pct"),
         total_km.alias("total_km"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
         mileage_pay(total_km, per_km).cast("double").alias("pay"),
