@@ -11,9 +11,14 @@ MISSING_TOKENS = ("", "null")
 _DIGITS = r"\A[0-9]+\z"
 
 
+# White space removed around values: space, tab, line feed, carriage return, form feed and
+# vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_white_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def strip_spaces_and_tabs(c: Column) -> Column:

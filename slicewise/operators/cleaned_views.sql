@@ -8,14 +8,14 @@ WITH lines AS (
 ),
 deliveries AS (
     SELECT order_id, runner_id,
-           CASE WHEN regexp_full_match(regexp_replace(pickup_time, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
-                THEN TRY_CAST(replace(regexp_replace(pickup_time, '^\s+|\s+$', '', 'g'), 'T', ' ') AS TIMESTAMP) END AS pickup_time,
-           CASE WHEN regexp_full_match(lower(CASE WHEN distance IS NULL OR lower(regexp_replace(distance, '^\s+|\s+$', '', 'g')) IN ('', 'null') THEN NULL ELSE regexp_replace(distance, '^\s+|\s+$', '', 'g') END), '[0-9]+([.][0-9]+)? *(km)?')
-                THEN TRY_CAST(regexp_extract(lower(CASE WHEN distance IS NULL OR lower(regexp_replace(distance, '^\s+|\s+$', '', 'g')) IN ('', 'null') THEN NULL ELSE regexp_replace(distance, '^\s+|\s+$', '', 'g') END), '^[0-9]+([.][0-9]+)?') AS DECIMAL(10,3)) END AS distance_km,
-           CASE WHEN regexp_full_match(lower(CASE WHEN duration IS NULL OR lower(regexp_replace(duration, '^\s+|\s+$', '', 'g')) IN ('', 'null') THEN NULL ELSE regexp_replace(duration, '^\s+|\s+$', '', 'g') END), '[0-9]+ *(min|mins|minute|minutes)?')
-                THEN TRY_CAST(regexp_extract(lower(CASE WHEN duration IS NULL OR lower(regexp_replace(duration, '^\s+|\s+$', '', 'g')) IN ('', 'null') THEN NULL ELSE regexp_replace(duration, '^\s+|\s+$', '', 'g') END), '^[0-9]+') AS INTEGER) END AS duration_min,
-           CASE WHEN cancellation IS NULL OR lower(regexp_replace(cancellation, '^\s+|\s+$', '', 'g')) IN ('', 'null') THEN NULL ELSE regexp_replace(cancellation, '^\s+|\s+$', '', 'g') END AS cancellation,
-           (CASE WHEN cancellation IS NULL OR lower(regexp_replace(cancellation, '^\s+|\s+$', '', 'g')) IN ('', 'null') THEN NULL ELSE regexp_replace(cancellation, '^\s+|\s+$', '', 'g') END) IS NULL AS delivered
+           CASE WHEN regexp_full_match(trim(pickup_time, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN TRY_CAST(replace(trim(pickup_time, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 'T', ' ') AS TIMESTAMP) END AS pickup_time,
+           CASE WHEN regexp_full_match(lower(CASE WHEN distance IS NULL OR lower(trim(distance, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'null') THEN NULL ELSE trim(distance, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END), '[0-9]+([.][0-9]+)? *(km)?')
+                THEN TRY_CAST(regexp_extract(lower(CASE WHEN distance IS NULL OR lower(trim(distance, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'null') THEN NULL ELSE trim(distance, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END), '^[0-9]+([.][0-9]+)?') AS DECIMAL(10,3)) END AS distance_km,
+           CASE WHEN regexp_full_match(lower(CASE WHEN duration IS NULL OR lower(trim(duration, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'null') THEN NULL ELSE trim(duration, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END), '[0-9]+ *(min|mins|minute|minutes)?')
+                THEN TRY_CAST(regexp_extract(lower(CASE WHEN duration IS NULL OR lower(trim(duration, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'null') THEN NULL ELSE trim(duration, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END), '^[0-9]+') AS INTEGER) END AS duration_min,
+           CASE WHEN cancellation IS NULL OR lower(trim(cancellation, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'null') THEN NULL ELSE trim(cancellation, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS cancellation,
+           (CASE WHEN cancellation IS NULL OR lower(trim(cancellation, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'null') THEN NULL ELSE trim(cancellation, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END) IS NULL AS delivered
     FROM (SELECT DISTINCT * FROM runner_orders)
 ),
 recipes AS (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.lookups import broadcast_if_small
 from slicewise.functions.text import (
-    clean_text,
+    MISSING_TOKENS,
     id_list,
     missing_spelling,
     strip_white_space,
@@ -44,12 +44,24 @@ def clean_order_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def parse_trip_columns(raw_trips: DataFrame) -> DataFrame:
-    """Type one raw trip row; no deduplication (the streaming job dedupes with state)."""
-    distance = F.lower(clean_text(F.col("distance")))
-    duration = F.lower(clean_text(F.col("duration")))
-    pickup = strip_white_space(F.col("pickup_time"))
-    cancellation = clean_text(F.col("cancellation"))
-    return raw_trips.select(
+    """Type one raw trip row; no deduplication (the streaming job dedupes with state).
+
+    The texts are trimmed once in a first projection and parsed in a second one. Keeping the
+    two apart (Catalyst does not merge projections when that would repeat the regex work)
+    keeps each generated method small enough for the JVM to compile.
+    """
+    trimmed = raw_trips.select(
+        "order_id", "runner_id",
+        strip_white_space(F.col("pickup_time")).alias("_pickup"),
+        F.lower(strip_white_space(F.col("distance"))).alias("_distance"),
+        F.lower(strip_white_space(F.col("duration"))).alias("_duration"),
+        strip_white_space(F.col("cancellation")).alias("_cancellation"))
+    pickup, distance, duration = F.col("_pickup"), F.col("_distance"), F.col("_duration")
+    reason = F.col("_cancellation")
+    # 'null', '' and NULL never match the number and time patterns, so only the cancellation
+    # needs the explicit missing-value test.
+    cancellation = F.when(~F.lower(reason).isin(*MISSING_TOKENS), reason)
+    return trimmed.select(
         "order_id", "runner_id",
         F.when(pickup.rlike(_PICKUP), F.regexp_replace(pickup, "T", " "))
         .try_cast("timestamp_ntz").alias("pickup_time"),

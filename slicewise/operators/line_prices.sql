@@ -1,5 +1,5 @@
 WITH cheese AS (
-    SELECT list(topping_id) AS ids FROM pizza_toppings WHERE lower(regexp_replace(topping_name, '^\s+|\s+$', '', 'g')) = 'cheese'
+    SELECT list(topping_id) AS ids FROM pizza_toppings WHERE lower(trim(topping_name, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) = 'cheese'
 )
 SELECT l.*,
        CAST(CASE l.pizza_id WHEN 1 THEN 12 WHEN 2 THEN 10 END AS INTEGER) AS base_price,
