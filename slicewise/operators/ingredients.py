@@ -69,19 +69,24 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
     keys = ["order_id", "pizza_name"]
     name_map = inline_map(toppings, "topping_id", "topping_name")
     if name_map is not None:
-        # One aggregation: every line yields its (possibly empty) list of named changes, and
-        # collect_set merges them per group on the map side already.
-        exclusions = F.transform("exclusion_ids", lambda t: F.struct(
-            F.lit("X").alias("kind"), t.alias("topping_id"), name_map[t].alias("topping_name")))
-        extras = F.transform("extra_ids", lambda t: F.struct(
-            F.lit("A").alias("kind"), t.alias("topping_id"), name_map[t].alias("topping_name")))
-        changes = known.select(*keys, F.explode_outer(F.concat(exclusions, extras)).alias("c")) \
-            .select(*keys, "c.kind", "c.topping_id", "c.topping_name")
-        entry = F.when(F.col("topping_name").isNotNull(),
-                       F.struct("topping_id", "topping_name"))
-        groups = changes.groupBy(*keys).agg(
-            F.array_sort(F.collect_set(F.when(F.col("kind") == "X", entry))).alias("x"),
-            F.array_sort(F.collect_set(F.when(F.col("kind") == "A", entry))).alias("a"))
+        # One aggregation over the lines' known change ids; collect_set merges them per group
+        # on the map side already, and names are looked up once per group afterwards.
+        def known_ids(c: str) -> Column:
+            return F.filter(c, lambda t: name_map[t].isNotNull())
+
+        changes = known.select(*keys, F.explode_outer(F.concat(
+            F.transform(known_ids("exclusion_ids"), lambda t: F.struct(
+                F.lit("X").alias("kind"), t.alias("topping_id"))),
+            F.transform(known_ids("extra_ids"), lambda t: F.struct(
+                F.lit("A").alias("kind"), t.alias("topping_id"))))).alias("c")) \
+            .select(*keys, "c.kind", "c.topping_id")
+
+        def named(kind: str) -> Column:
+            ids = F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("topping_id"))))
+            return F.transform(ids, lambda t: F.struct(t.alias("topping_id"),
+                                                       name_map[t].alias("topping_name")))
+
+        groups = changes.groupBy(*keys).agg(named("X").alias("x"), named("A").alias("a"))
     else:
         topping_names = toppings.select("topping_id", "topping_name")
         changes = _tagged_changes(known, keys).select(*keys, "kind", "topping_id").distinct() \
