@@ -25,6 +25,7 @@ from slicewise.functions.text import id_from_text
 from slicewise.operators import cleaning, ratings
 from slicewise.plans.inputs import dataset_key, release_dir
 from slicewise.sources.raw import RAW_SCHEMAS
+from slicewise.sources.store import TableStore
 from slicewise.streaming.sinks import BatchLog
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -183,11 +184,11 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ratings table current as ratings and trips arrive.
 
     Arriving ratings with a valid order id and a score of 1 to 5 are logged as candidates; trips
-    are cleaned by the deliveries stream. The table is the stored ratings plus, for every
-    delivered order without a stored rating, its best candidate (highest score, then smallest
-    customer id), so a rating that arrived before its trip counts once the trip is in. New ids
-    are the largest stored id plus the order id plus one: unique, above every stored id, and the
-    same on every rebuild.
+    are cleaned by the deliveries stream. After each run the stored table is rebuilt as the
+    stored ratings plus, for every delivered order without a stored rating, its best candidate
+    (highest score, then smallest customer id), so a rating that arrived before its trip counts
+    once the trip is in. New ids are the largest stored id plus the order id plus one: unique,
+    above every stored id, and the same on every rebuild.
     """
     root = stream_root(spark, data_dir, "ratings")
     log = BatchLog(spark, f"{root}/candidates")
@@ -214,4 +215,6 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     new = best.select((start + F.col("order_id") + 1).alias("rating_id"),
                       (-F.col("b.neg_customer")).alias("customer_id"), "order_id",
                       F.col("b.rating").alias("rating"))
-    return stored.select(*ratings.RATING_COLUMNS).unionByName(new)
+    table = stored.select(*ratings.RATING_COLUMNS).unionByName(new)
+    # The current table replaces the stored one atomically, so readers never see a partial one.
+    return TableStore(spark, f"{root}/store").replace("ratings", table)
