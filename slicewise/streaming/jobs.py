@@ -29,6 +29,15 @@ from slicewise.sources.store import TableStore
 from slicewise.streaming.sinks import BatchLog
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Batches an aggregate log collects before its partial results are summed into one folder.
+COMPACT_AFTER_BATCHES = 100
+
+
+def _sum_by(keys: list[str], values: list[str]):
+    """Sum partial counts per key: how the per-batch logs are read and compacted."""
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+    return reduce
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str,
@@ -106,8 +115,9 @@ def stream_hourly_window_volume(spark: SparkSession, data_dir: str) -> DataFrame
 
     lines = feed_stream(spark, data_dir, "customer_orders").select("order_id", "order_time")
     _run(lines.writeStream.foreachBatch(log.sink(per_batch)), f"{root}/_checkpoint")
-    per_order = log.read(_WINDOW_COUNTS).groupBy("window_start", "window_end", "order_id") \
-        .agg(F.sum("pizzas").alias("pizzas"))
+    per_order = _sum_by(["window_start", "window_end", "order_id"], ["pizzas"])
+    log.compact(_WINDOW_COUNTS, per_order, COMPACT_AFTER_BATCHES)
+    per_order = per_order(log.read(_WINDOW_COUNTS))
     return per_order.groupBy("window_start", "window_end").agg(
         F.sum("pizzas").cast("bigint").alias("pizzas"), F.count("*").alias("orders"))
 
@@ -131,9 +141,9 @@ def stream_runner_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
     trips = _clean_trips_stream(spark, data_dir)
     _run(trips.writeStream.foreachBatch(log.sink(per_batch)), f"{root}/_checkpoint")
-    return log.read(_STATUS_COUNTS).groupBy("runner_id").agg(
-        F.sum("cancelled").cast("bigint").alias("cancelled"),
-        F.sum("successful").cast("bigint").alias("successful"))
+    per_runner = _sum_by(["runner_id"], ["cancelled", "successful"])
+    log.compact(_STATUS_COUNTS, per_runner, COMPACT_AFTER_BATCHES)
+    return per_runner(log.read(_STATUS_COUNTS))
 
 
 _DAY_ORDER = T.StructType([
@@ -166,8 +176,9 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("pizzas"), F.sum("price").cast("bigint").alias("revenue"))
 
     _run(matched.writeStream.foreachBatch(log.sink(per_batch)), f"{root}/_checkpoint")
-    per_order = log.read(_DAY_ORDER).groupBy("day", "order_id").agg(
-        F.sum("pizzas").alias("pizzas"), F.sum("revenue").alias("revenue"))
+    per_day_order = _sum_by(["day", "order_id"], ["pizzas", "revenue"])
+    log.compact(_DAY_ORDER, per_day_order, COMPACT_AFTER_BATCHES)
+    per_order = per_day_order(log.read(_DAY_ORDER))
     return per_order.groupBy("day").agg(
         F.count("*").alias("orders"), F.sum("pizzas").cast("bigint").alias("pizzas"),
         F.sum("revenue").cast("bigint").alias("revenue"))
