@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookups import broadcast_if_small
 from slicewise.functions.numbers import metres, round_ratio
 from slicewise.functions.time import (
     anchored_period_start,
@@ -258,10 +257,6 @@ def approx_prep_time_quantiles(deliveries: DataFrame, lines: DataFrame,
         F.percentile_approx(gap, 0.9, accuracy).cast("bigint").alias("p90_min"))
 
 
-def registered_runners(runners: DataFrame) -> DataFrame:
-    return broadcast_if_small(runners.select("runner_id", "registration_date"))
-
-
 def cancellation_reasons_by_runner(deliveries: DataFrame) -> DataFrame:
     """Cancelled orders per courier and reason (case-folded), to see who is hit by restaurant,
     customer or courier cancellations."""
