@@ -2,13 +2,17 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from slicewise.plans import Inputs, reports
 from slicewise.functions import minute_index
 
 
-def test_daily_customer_estimates_are_within_bounds(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_daily_customer_estimates_are_within_bounds(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     lines = Inputs(spark, small_dir).lines
     exact = dict(tuple(r) for r in lines.groupBy(F.to_date("order_time")).agg(
         F.count_distinct("customer_id")).collect())
@@ -19,7 +23,9 @@ def test_daily_customer_estimates_are_within_bounds(spark, small_dir):
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
 
 
-def test_prep_time_quantiles_are_within_rank_bounds(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_prep_time_quantiles_are_within_rank_bounds(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     i = Inputs(spark, small_dir)
     placed = i.lines.groupBy("order_id").agg(F.min("order_time").alias("placed"))
     gaps = i.deliveries.where("delivered and pickup_time is not null").join(placed, "order_id") \
