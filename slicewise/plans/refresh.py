@@ -55,7 +55,11 @@ def nightly_refresh(spark: SparkSession, data_dir: str, store_root: str | None =
     # The raw copies and the three cleaned tables do not depend on each other: their write
     # jobs run side by side. Ratings need the stored trips, and the report needs all of them.
     jobs = {f"raw/{name}": read_raw(spark, data_dir, name) for name in RAW_TABLES}
-    jobs.update({"lines": raw.lines, "deliveries": raw.deliveries, "recipes": raw.recipes})
+    # Lines and trips are stored sorted by order id inside each file (a sort within the write
+    # tasks, no shuffle), so Parquet row-group statistics let order lookups skip most data.
+    jobs.update({"lines": raw.lines.sortWithinPartitions("order_id"),
+                 "deliveries": raw.deliveries.sortWithinPartitions("order_id"),
+                 "recipes": raw.recipes})
     with ThreadPoolExecutor(max_workers=4) as pool:
         written = dict(zip(jobs, pool.map(lambda item: store.replace_counted(*item),
                                           jobs.items())))
