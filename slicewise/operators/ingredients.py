@@ -69,24 +69,24 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
     keys = ["order_id", "pizza_name"]
     name_map = inline_map(toppings, "topping_id", "topping_name")
     if name_map is not None:
-        # One aggregation over the lines' known change ids; collect_set merges them per group
-        # on the map side already, and names are looked up once per group afterwards.
-        def known_ids(c: str) -> Column:
-            return F.filter(c, lambda t: name_map[t].isNotNull())
-
-        changes = known.select(*keys, F.explode_outer(F.concat(
-            F.transform(known_ids("exclusion_ids"), lambda t: F.struct(
-                F.lit("X").alias("kind"), t.alias("topping_id"))),
-            F.transform(known_ids("extra_ids"), lambda t: F.struct(
-                F.lit("A").alias("kind"), t.alias("topping_id"))))).alias("c")) \
-            .select(*keys, "c.kind", "c.topping_id")
-
-        def named(kind: str) -> Column:
-            ids = F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("topping_id"))))
-            return F.transform(ids, lambda t: F.struct(t.alias("topping_id"),
-                                                       name_map[t].alias("topping_name")))
-
-        groups = changes.groupBy(*keys).agg(named("X").alias("x"), named("A").alias("a"))
+        # Each line's known change ids, deduplicated per line by intersecting with the known
+        # ids; exclusions come first in one array, so an element's position tells its kind.
+        # One aggregation then merges them per group (map-side already), and names are looked
+        # up once per group afterwards.
+        known_ids = F.map_keys(name_map)
+        x = F.array_intersect("exclusion_ids", known_ids)
+        changes = known.select(*keys, F.size(x).alias("_nx"),
+                               F.posexplode_outer(F.concat(x, F.array_intersect(
+                                   "extra_ids", known_ids))).alias("_pos", "topping_id"))
+        is_x = F.col("_pos") < F.col("_nx")
+
+        def named(ids: Column) -> Column:
+            return F.transform(F.array_sort(ids), lambda t: F.struct(
+                t.alias("topping_id"), name_map[t].alias("topping_name")))
+
+        groups = changes.groupBy(*keys).agg(
+            named(F.collect_set(F.when(is_x, F.col("topping_id")))).alias("x"),
+            named(F.collect_set(F.when(~is_x, F.col("topping_id")))).alias("a"))
     else:
         topping_names = toppings.select("topping_id", "topping_name")
         changes = _tagged_changes(known, keys).select(*keys, "kind", "topping_id").distinct() \
