@@ -38,7 +38,13 @@ def _checked_batch(batch: DataFrame, stored: DataFrame, deliveries: DataFrame) -
                               F.col("delivered").alias("is_delivered"))
     rated = stored.select(F.col("order_id").alias("order_key")).distinct() \
         .withColumn("is_stored", F.lit(True))
-    return typed.join(trips, "order_key", "left").join(rated, "order_key", "left")
+    # Rows without a valid order id skip the joins: a NULL key would send them all to one task.
+    keyed = typed.where(F.col("order_key").isNotNull()) \
+        .join(trips, "order_key", "left").join(rated, "order_key", "left")
+    unkeyed = typed.where(F.col("order_key").isNull()) \
+        .withColumn("is_delivered", F.lit(None).cast("boolean")) \
+        .withColumn("is_stored", F.lit(None).cast("boolean"))
+    return keyed.unionByName(unkeyed)
 
 
 def _eligible():
