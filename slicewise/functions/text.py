@@ -54,11 +54,13 @@ def id_list(c: Column) -> Column:
 
     Pieces are stripped of spaces and tabs; pieces that are not ASCII digits fitting a bigint are
     dropped; order and repeats are kept. NULL and junk give an empty array, never NULL. One regex
-    pass extracts the digit pieces and a plain array cast types them, so no per-element lambda
-    runs.
+    pass extracts the digit pieces and a plain array cast types them. Only a text holding a run
+    of 19 or more digits can hold a piece beyond bigint (NULL after the cast); just those texts
+    take the per-element pass that drops such pieces.
     """
     ids = F.regexp_extract_all(c, F.lit(_LIST_ID), 1).try_cast("array<bigint>")
-    return F.coalesce(F.array_compact(ids), F.array().cast("array<bigint>"))
+    checked = F.when(~c.rlike("[0-9]{19}"), ids).otherwise(F.array_compact(ids))
+    return F.coalesce(checked, F.array().cast("array<bigint>"))
 
 
 def missing_spelling(c: Column) -> Column:
