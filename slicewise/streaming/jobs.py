@@ -31,6 +31,8 @@ from slicewise.streaming.sinks import BatchLog
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Batches an aggregate log collects before its partial results are summed into one folder.
 COMPACT_AFTER_BATCHES = 100
+# Files a micro-batch takes at most, so a large backlog is worked off in bounded batches.
+FILES_PER_BATCH = 1000
 
 
 def _sum_by(keys: list[str], values: list[str]):
@@ -42,10 +44,10 @@ def _sum_by(keys: list[str], values: list[str]):
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed as a stream of its Parquet files, with the feed's declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """A raw feed as a stream of its Parquet files, with the feed's declared schema, at most
+    ``max_files_per_trigger`` (default ``FILES_PER_BATCH``) files per micro-batch."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option(
+        "maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
@@ -54,8 +56,12 @@ def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed as changelogs), so state
+    larger than executor memory is fine and each batch uploads only what changed."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != _ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                   "true")
 
 
 def _run(writer, checkpoint: str, path: str | None = None) -> None:

@@ -84,3 +84,21 @@ def test_batch_log_compaction_keeps_the_sums(spark, tmp_path):
     log.write(spark.createDataFrame([(1, 100)], schema), 5)
     assert log.read(schema).count() == 3
     assert sorted(tuple(r) for r in total(log.read(schema)).collect()) == [(1, 110), (2, 5)]
+
+
+def test_many_small_batches_give_the_batch_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    folder = str(tmp_path)
+    lines = SEED["customer_orders"]
+    trips = SEED["runner_orders"]
+    write_feeds(folder, dict(SEED, customer_orders=lines[:5], runner_orders=trips[:3]))
+    write_feeds(folder, {"customer_orders": lines[5:9], "runner_orders": trips[3:7]},
+                suffix="-0002")
+    write_feeds(folder, {"customer_orders": lines[9:], "runner_orders": trips[7:] + trips[:2]},
+                suffix="-0003")
+    batch_dir = write_feeds(str(tmp_path / "batch"))
+    assert _rows(jobs.stream_daily_revenue(spark, folder)) == \
+        _rows(reports.daily_revenue(spark, batch_dir))
+    assert _rows(jobs.stream_runner_status_counts(spark, folder)) == \
+        _rows(reports.runner_order_counts(spark, batch_dir))
+    assert len(_rows(jobs.stream_clean_lines(spark, folder))) == len(lines)
