@@ -121,8 +121,8 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     name_map = inline_map(toppings, "topping_id", "topping_name")
     if name_map is not None:
         def named(c: str) -> Column:
-            mapped = F.filter(F.transform(c, lambda x: name_map[x]), lambda n: n.isNotNull())
-            return F.array_join(mapped, ", ")
+            # Unknown ids map to NULL, which array_join leaves out.
+            return F.array_join(F.transform(c, lambda x: name_map[x]), ", ")
 
         with_names = known.join(item_names, "pizza_id").select(
             "order_id", "pizza_id", "pizza_name",
