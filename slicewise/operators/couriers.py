@@ -21,6 +21,7 @@ from slicewise.functions.time import (
     sunday_weeks_between,
 )
 from slicewise.operators.facts import order_facts
+from slicewise.session import work_dir
 
 DEFAULT_ANCHOR = dt.date(2021, 1, 1)
 
@@ -226,8 +227,11 @@ def signup_cohort_activity(runners: DataFrame, deliveries: DataFrame,
 def cancellation_breakdown(deliveries: DataFrame) -> DataFrame:
     """Orders per cancellation reason (case-folded), or 'delivered', with each share."""
     reason = F.coalesce(F.lower("cancellation"), F.lit("delivered"))
-    counts = deliveries.groupBy(reason.alias("reason")).agg(F.count("*").alias("orders"))
-    # The total comes from the per-reason counts, whose exchange the subquery reuses.
+    # The per-reason counts are checkpointed (one row per reason), so the total and the shares
+    # read them instead of deduplicating the trips twice.
+    work_dir(deliveries.sparkSession)
+    counts = deliveries.groupBy(reason.alias("reason")).agg(F.count("*").alias("orders")) \
+        .checkpoint(eager=True)
     total = counts.select(F.sum("orders")).scalar()
     return counts.select("reason", "orders", (F.col("orders") / total).alias("share"))
 

@@ -173,8 +173,10 @@ def unrated_deliveries(lines: DataFrame, deliveries: DataFrame, ratings: DataFra
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Ratings per score and each score's share of all ratings."""
-    counts = ratings.groupBy("rating").agg(F.count("*").alias("ratings"))
-    # The total comes from the per-score counts, whose exchange the subquery reuses.
+    # The per-score counts are checkpointed (a handful of rows), so the total and the shares
+    # read them instead of running the ratings pipeline twice.
+    work_dir(ratings.sparkSession)
+    counts = ratings.groupBy("rating").agg(F.count("*").alias("ratings")).checkpoint(eager=True)
     total = counts.select(F.sum("ratings")).scalar()
     return counts.select("rating", "ratings", (F.col("ratings") / total).alias("share"))
 
