@@ -60,3 +60,13 @@ def test_reports_on_stored_tables_equal_reports_on_raw_feeds(spark, small_dir, t
                   lambda i: summaries.runner_scorecard(i.runners, i.deliveries, i.lines,
                                                        i.ratings)):
         assert normalise(build(stored).collect()) == normalise(build(raw).collect())
+
+
+def test_stored_inputs_fall_back_to_the_feeds_when_the_store_is_empty(spark, small_dir, tmp_path):
+    from slicewise.plans import Inputs, StoredInputs
+
+    stored = StoredInputs(spark, small_dir, TableStore(spark, str(tmp_path / "empty")))
+    raw = Inputs(spark, small_dir)
+    assert normalise(stored.deliveries.collect()) == normalise(raw.deliveries.collect())
+    assert stored.lines.count() == raw.lines.count()
+    assert normalise(stored.ratings.collect()) == normalise(raw.ratings.collect())
