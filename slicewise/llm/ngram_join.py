@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.llm.components import connected_components
@@ -19,6 +19,9 @@ FREQUENCY_BUCKETS = 1 << 18
 #: 64-bit words of the parity sketch that bounds the difference of two sets from below.
 SKETCH_WORDS = 8
 
+#: Bits of the map of wanted documents (4 MB), and bits in one of Spark's bitmaps.
+WANTED_BITS, _BITMAP_BITS = 1 << 25, 1 << 15
+
 _SETS = "id long, n_shingles long, set_key binary, prefix array<long>, sketch array<long>, " \
         "commonness double"
 
@@ -50,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same = sets.select("id", "n_shingles", "set_key").join(keys, "set_key", "left")
     firsts = sets.join(keys.select(F.col("first_id").alias("id"), "set_key"), ["id", "set_key"]) \
         .dropDuplicates(["id", "set_key"])
-    links = _links(spark, texts, firsts, shingle_words, percent)
+    links = _links(texts, firsts, shingle_words, percent)
     groups = connected_components(links)
     return same.join(groups.select(F.col("id").alias("first_id"), "component"), "first_id", "left") \
         .select(F.col("id").alias(id_col), "n_shingles",
@@ -124,18 +127,19 @@ def _may_link(percent: int):
             & (apart <= total - 2 * need + 1e-6))
 
 
-def _links(spark: SparkSession, texts: DataFrame, firsts: DataFrame, shingle_words: int,
+def _links(texts: DataFrame, firsts: DataFrame, shingle_words: int,
            percent: int) -> DataFrame:
     """Verified links that connect all sets which the threshold connects."""
-    entries = firsts.select("id", F.col("n_shingles").alias("n"), "commonness",
+    entries = firsts.select("id", F.col("n_shingles").cast("int").alias("n"),
                             F.posexplode("prefix").alias("pos", "token"))
-    typical = entries.groupBy("token").agg(
-        F.count("*").alias("members"), F.max(F.struct("commonness", "id", "n", "pos")).alias("top"))
-    shared = entries.drop("commonness").join(typical.where("members > 1"), "token").checkpoint()
+    repeated = entries.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+    shared = entries.join(repeated.select("token"), "token").checkpoint()
     sketches = firsts.select("id", "sketch")
+    typical = shared.join(firsts.select("id", "commonness"), "id").groupBy("token").agg(
+        F.max(F.struct("commonness", "id", "n", "pos")).alias("top"))
 
     # Each set against the most typical set of every prefix shingle it has.
-    stars = shared.where("id <> top.id").select(
+    stars = shared.join(typical, "token").where("id <> top.id").select(
         F.struct("id", "n", "pos").alias("x"), F.struct("top.id", "top.n", "top.pos").alias("y"))
     stars = stars.join(sketches.select(F.col("id").alias("xid"), F.col("sketch").alias("sx")),
                        F.col("x.id") == F.col("xid")) \
@@ -165,17 +169,34 @@ def _links(spark: SparkSession, texts: DataFrame, firsts: DataFrame, shingle_wor
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+    """The pairs whose whole sets reach the threshold.
+
+    A bitmap of fixed size tells tasks which texts are in a pair, so that only their sets travel;
+    ids that share a bit with one of them drop out in the join.
+    """
+    spark = texts.sparkSession
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    slot = F.pmod(F.xxhash64("id"), F.lit(WANTED_BITS))
+    marks = np.zeros((WANTED_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for row in wanted.groupBy((slot / _BITMAP_BITS).cast("int").alias("number")).agg(
+            F.bitmap_construct_agg(slot % _BITMAP_BITS).alias("bits")).toLocalIterator():
+        marks[row["number"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(marks.reshape(-1))
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(split_words(t.as_py()), shingle_words, hashes).view(np.int64)
-                     for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(whole, "id long, shingles array<long>")
+            slots = batch.column(2).to_numpy()
+            rows = np.flatnonzero(shared.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1)
+            for low in range(0, len(rows), 500):
+                part = batch.select([0, 1]).take(pa.array(rows[low:low + 500]))
+                found = [shingle_set(split_words(t.as_py()), shingle_words, hashes).view(np.int64)
+                         for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    sets = texts.where("id is not null").select("id", "text", slot.alias("slot")) \
+        .mapInArrow(whole, "id long, shingles array<long>")
     both = F.size(F.array_intersect("sa", "sb"))
     return pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b") \
