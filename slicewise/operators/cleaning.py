@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookups import broadcast_if_small
 from slicewise.functions.text import (
     MISSING_TOKENS,
     id_list,
@@ -99,8 +98,11 @@ def delivery_lookup(deliveries: DataFrame, order_id: int = 4) -> DataFrame:
 
 def topping_lookup(toppings: DataFrame, name: str = "Cheese") -> DataFrame:
     """Topping ids whose name equals ``name`` once both are trimmed and lower-cased."""
-    wanted = F.lower(strip_white_space(F.lit(name)))
-    return toppings.where(F.lower(strip_white_space(F.col("topping_name"))) == wanted) \
+    def folded(text):
+        # lower() gives a capital sigma at the end of a word another form than elsewhere.
+        return F.lower(F.translate(strip_white_space(text), "\u03a3", "\u03c3"))
+
+    return toppings.where(folded(F.col("topping_name")) == folded(F.lit(name))) \
         .select("topping_id", "topping_name")
 
 
@@ -135,9 +137,9 @@ def unknown_reference_ids(lines: DataFrame, deliveries: DataFrame, names: DataFr
 
     Always four rows (pizza, exclusion, extra, runner), each a global aggregate.
     """
-    known_pizzas = broadcast_if_small(names.select("pizza_id"))
-    known_toppings = broadcast_if_small(toppings.select(F.col("topping_id").alias("id")))
-    known_runners = broadcast_if_small(runners.select("runner_id"))
+    known_pizzas = names.select("pizza_id")
+    known_toppings = toppings.select(F.col("topping_id").alias("id"))
+    known_runners = runners.select("runner_id")
 
     def summary(kind: str, per_id: DataFrame, id_col: str) -> DataFrame:
         return per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),

@@ -111,13 +111,15 @@ def prep_time_size_fit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     stats = prep.agg(
         F.count("*").alias("orders"),
         F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
-        F.avg(x).alias("mx"), F.avg(y).alias("my"))
-    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx"))
+        F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        (F.min(x) < F.max(x)).alias("x_varies"), (F.min(y) < F.max(y)).alias("y_varies"))
+    # Variances merged from several tasks can miss zero by rounding, so the extremes decide.
+    slope = F.when(F.col("x_varies"), F.col("cxy") / F.col("vx"))
     return stats.select(
         "orders",
         slope.alias("slope"),
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when((F.col("vx") > 0) & (F.col("vy") > 0),
+        F.when(F.col("x_varies") & F.col("y_varies"),
                F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"))
 
 
@@ -159,7 +161,7 @@ def delivery_speed(deliveries: DataFrame) -> DataFrame:
     """Speed of every delivered trip in km per minute, rounded half up to 2 places."""
     return deliveries.where(F.col("delivered")).select(
         "order_id", "runner_id",
-        round_ratio(metres(F.col("distance_km")), F.col("duration_min") * 1000)
+        round_ratio(metres(F.col("distance_km")), F.col("duration_min").cast("bigint") * 1000)
         .alias("km_per_min"))
 
 

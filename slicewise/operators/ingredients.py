@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookups import broadcast_if_small, inline_map
+from slicewise.functions.lookups import inline_map
 from slicewise.operators.facts import delivered_orders
 from slicewise.session import work_dir
 
 
 def _known_pizzas(lines: DataFrame, names: DataFrame) -> DataFrame:
-    return lines.join(broadcast_if_small(names.select("pizza_id")), "pizza_id", "left_semi")
+    return lines.join(names.select("pizza_id"), "pizza_id", "left_semi")
 
 
 def standard_ingredients(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def standard_ingredients(names: DataFrame, recipes: DataFrame, toppings: DataFra
     items = names.join(recipes, "pizza_id")
     ids = items.select("pizza_id", "pizza_name",
                        F.explode(F.array_distinct("topping_ids")).alias("topping_id"))
-    return ids.join(broadcast_if_small(toppings.select("topping_id", "topping_name")),
+    return ids.join(toppings.select("topping_id", "topping_name"),
                     "topping_id").select("pizza_id", "pizza_name", "topping_id", "topping_name")
 
 
@@ -64,7 +64,7 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
     Changes are exploded and deduplicated per (order, item, kind, id) with map-side partial
     aggregation, so each group's collected set is bounded by the number of known toppings.
     """
-    item_names = broadcast_if_small(names.select("pizza_id", "pizza_name"))
+    item_names = names.select("pizza_id", "pizza_name")
     known = lines.join(item_names, "pizza_id")
     keys = ["order_id", "pizza_name"]
     name_map = inline_map(toppings, "topping_id", "topping_name")
@@ -117,7 +117,7 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     literal map, so no row moves between tasks.
     """
     known = _known_pizzas(lines, names)
-    item_names = broadcast_if_small(names.select("pizza_id", "pizza_name"))
+    item_names = names.select("pizza_id", "pizza_name")
     name_map = inline_map(toppings, "topping_id", "topping_name")
     if name_map is not None:
         def named(c: str) -> Column:
@@ -172,13 +172,13 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     weighted = lines.groupBy("order_id", "pizza_id", "exclusion_ids", "extra_ids") \
         .agg(F.count("*").alias("n"))
     delivered = weighted.join(delivered_orders(deliveries), "order_id", "left_semi")
-    with_recipe = delivered.join(broadcast_if_small(recipes.select("pizza_id", "topping_ids")),
+    with_recipe = delivered.join(recipes.select("pizza_id", "topping_ids"),
                                  "pizza_id", "left")
     kept = F.filter(F.coalesce(F.col("topping_ids"), F.array().cast("array<bigint>")),
                     lambda t: ~F.array_contains(F.col("exclusion_ids"), t))
     used = with_recipe.select("n", F.explode(F.concat(kept, F.col("extra_ids"))).alias("topping_id"))
     counts = used.groupBy("topping_id").agg(F.sum("n").alias("uses"))
-    return counts.join(broadcast_if_small(toppings.select("topping_id", "topping_name")),
+    return counts.join(toppings.select("topping_id", "topping_name"),
                        "topping_id").select("topping_id", "topping_name", "uses") \
         .orderBy(F.desc("uses"), "topping_id")
 
@@ -187,7 +187,7 @@ def topping_changes_by_pizza(lines: DataFrame, names: DataFrame,
                              toppings: DataFrame) -> DataFrame:
     """Per menu item and known topping, how often it was added and removed."""
     changes = _tagged_changes(_known_pizzas(lines, names), ["pizza_id"]) \
-        .join(broadcast_if_small(toppings.select("topping_id")), "topping_id", "left_semi")
+        .join(toppings.select("topping_id"), "topping_id", "left_semi")
     return changes.groupBy("pizza_id", "topping_id").agg(
         F.count_if(F.col("kind") == "A").alias("added"),
         F.count_if(F.col("kind") == "X").alias("removed"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookups import broadcast_if_small
 from slicewise.functions.time import sunday_week_of_year
 from slicewise.operators.facts import delivered_orders, with_delivered_flag
 
@@ -37,7 +36,7 @@ def pizzas_by_type(lines: DataFrame, deliveries: DataFrame, names: DataFrame) ->
     per_item = flagged.groupBy("pizza_id").agg(
         F.sum("n").alias("ordered"),
         F.sum(F.when(F.col("delivered"), F.col("n")).otherwise(0)).alias("delivered"))
-    named = per_item.join(broadcast_if_small(names.select("pizza_id", "pizza_name")), "pizza_id")
+    named = per_item.join(names.select("pizza_id", "pizza_name"), "pizza_id")
     return named.groupBy("pizza_name").agg(
         F.sum("ordered").cast("bigint").alias("ordered"),
         F.sum("delivered").cast("bigint").alias("delivered"))
@@ -46,7 +45,7 @@ def pizzas_by_type(lines: DataFrame, deliveries: DataFrame, names: DataFrame) ->
 def customer_pizza_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Pizzas per customer and menu item, all orders, sorted by item name."""
     counts = lines.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("n"))
-    named = counts.join(broadcast_if_small(names.select("pizza_id", "pizza_name")), "pizza_id")
+    named = counts.join(names.select("pizza_id", "pizza_name"), "pizza_id")
     return named.groupBy("customer_id", "pizza_name") \
         .agg(F.sum("n").cast("bigint").alias("pizzas")) \
         .orderBy("pizza_name", "customer_id")

@@ -157,7 +157,7 @@ def delivery_report(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame)
         F.col("placed").alias("order_time"), "pickup_time",
         (minute_index(F.col("pickup_time")) - minute_index(F.col("placed"))).alias("pickup_min"),
         "duration_min", "distance_km",
-        round_ratio(metres(F.col("distance_km")) * 60, F.col("duration_min") * 1000)
+        round_ratio(metres(F.col("distance_km")) * 60, F.col("duration_min").cast("bigint") * 1000)
         .alias("km_per_hour"),
         "pizzas")
 

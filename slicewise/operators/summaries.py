@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookups import broadcast_if_small
 from slicewise.functions.numbers import PAY_PER_KM, mileage_pay, pizza_price
 from slicewise.operators.facts import order_facts
 
@@ -44,7 +43,7 @@ def customer_favourite_pizza(lines: DataFrame, names: DataFrame) -> DataFrame:
     The choice is a ``max`` over (count, -pizza_id) per customer, an aggregation with a map-side
     partial step, so a customer with a large share of all lines is no hot spot.
     """
-    item_names = broadcast_if_small(names.select("pizza_id", "pizza_name"))
+    item_names = names.select("pizza_id", "pizza_name")
     counts = lines.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("pizzas")) \
         .join(item_names.select("pizza_id"), "pizza_id", "left_semi")
     best = counts.groupBy("customer_id").agg(

@@ -65,7 +65,18 @@ class Inputs:
 
     @cached_property
     def stored_ratings(self) -> DataFrame:
-        return ratings.typed_stored_ratings(self.raw.stored_ratings)
+        """The ratings table as earlier batches left it; before the first, the feed of accepted
+        ratings. Ratings that the present batch has added are taken out, so jobs see the same
+        start whether or not it has been appended yet."""
+        first = ratings.typed_stored_ratings(self.raw.stored_ratings)
+        store = store_for(self.spark, self.data_dir)
+        if not store.exists("ratings"):
+            return first
+        added = ratings.accepted_ratings(self.raw.customerratings, first, self.deliveries)
+        now = store.read("ratings")
+        same = (now["order_id"] == added["order_id"]) & (now["rating"] == added["rating"]) \
+            & now["customer_id"].eqNullSafe(added["customer_id"])
+        return now.join(added, same, "left_anti")
 
     @cached_property
     def ratings(self) -> DataFrame:

@@ -60,13 +60,19 @@ RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
 def raw_path(data_dir: str, name: str) -> str:
-    """Location of a raw feed inside a folder of feeds."""
+    """Location of the first file of a raw feed inside a folder of feeds."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def feed_files(data_dir: str, name: str) -> str:
+    """Pattern of all files of a raw feed: the first, and later ones that add to its name
+    (``<feed>-0002.parquet``). Batch jobs and streams read the same files."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw feed with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(feed_files(data_dir, name))
 
 
 class RawFeeds:

@@ -24,7 +24,7 @@ from slicewise.functions.numbers import pizza_price
 from slicewise.functions.text import id_from_text
 from slicewise.operators import cleaning, ratings
 from slicewise.plans.inputs import dataset_key, release_dir
-from slicewise.sources.raw import RAW_SCHEMAS
+from slicewise.sources.raw import RAW_SCHEMAS, feed_files, read_raw
 from slicewise.sources.store import TableStore
 from slicewise.streaming.sinks import BatchLog
 
@@ -48,7 +48,7 @@ def feed_stream(spark: SparkSession, data_dir: str, name: str,
     ``max_files_per_trigger`` (default ``FILES_PER_BATCH``) files per micro-batch."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option(
         "maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(feed_files(data_dir, name))
 
 
 def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -219,9 +219,7 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feed_stream(spark, data_dir, "customerratings")
     _run(feed.writeStream.foreachBatch(log.sink(per_batch)), f"{root}/_checkpoint")
     deliveries = stream_clean_deliveries(spark, data_dir)
-    stored = ratings.typed_stored_ratings(
-        spark.read.schema(RAW_SCHEMAS["stored_ratings"])
-        .parquet(f"{data_dir.rstrip('/')}/stored_ratings.parquet"))
+    stored = ratings.typed_stored_ratings(read_raw(spark, data_dir, "stored_ratings"))
     candidates = log.read(_CANDIDATES)
     delivered = deliveries.where(F.col("delivered")).select("order_id")
     fresh = candidates.join(delivered, "order_id", "left_semi") \
