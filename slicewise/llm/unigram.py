@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKER = "▁"
-_CHUNK = re.compile(r" +[^ ]*")
-#: Distinct chunks remembered per worker before the memory is emptied; results do not depend on it.
-REMEMBERED_CHUNKS = 300_000
+_CHUNK = re.compile(r" ( *[^ ]*)")
+#: Distinct chunks remembered per worker before those not in use are forgotten; results do not
+#: depend on it.
+REMEMBERED_CHUNKS = 200_000
 
 
 def build_trie(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,19 +180,30 @@ class ChunkEncoder:
         """Ids of each text as 32-bit integers, behind the leading space that SentencePiece adds.
 
         No piece runs from another character into a space, so texts are cut there without
-        changing the best path.
+        changing the best path. A chunk is remembered without its first space.
         """
-        cut = _CHUNK.findall if self.model.split else lambda text: [text]
-        parts = [cut(" " + text) if text else [] for text in texts]
+        parts = [self._cut(text) if text else [] for text in texts]
+        used = set().union(*parts)
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
+            self.known = {chunk: self.known[chunk] for chunk in used.intersection(self.known)}
+        new = list(used.difference(self.known))
         for low in range(0, len(new), 20_000):
             some = new[low:low + 20_000]
-            found = self.model.best_pieces([chunk.encode() for chunk in some])
+            found = self.model.best_pieces([b" " + chunk.encode() for chunk in some])
             self.known.update(zip(some, found, strict=True))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in parts]
 
+    def _cut(self, text: str) -> list[str]:
+        if not self.model.split:
+            return [text]
+        return _CHUNK.findall(" " + text) if "  " in text or text[0] == " " else text.split(" ")
+
+
+@functools.lru_cache(maxsize=1)
+def _worker_encoder(serialized: bytes) -> ChunkEncoder:
+    """The encoder of a model. Later tasks of the same Python worker go on with its memory."""
+    return ChunkEncoder(PieceModel(serialized))
+
 
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
@@ -204,7 +217,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
         model = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(PieceModel(model.value))
+        encoder = _worker_encoder(model.value)
         for batch in batches:
             for part in _slices(batch):
                 found = encoder.encode(part.column(1).to_pylist())
@@ -240,7 +253,7 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
         .mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """A batch in parts of a few rows, so that results never pile up."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
