@@ -9,6 +9,7 @@ can be decoded by itself, and from any checkpoint.
 
 from __future__ import annotations
 
+import functools
 import re
 import string
 import zlib
@@ -28,8 +29,9 @@ from slicewise.llm.huffman import (
     encode_blocks,
 )
 
-#: Distinct chunks remembered per worker before the memory is emptied; results do not depend on it.
-REMEMBERED_CHUNKS = 600_000
+#: Distinct chunks that a worker learns before those not met since the last such time are
+#: forgotten; results do not depend on it.
+REMEMBERED_CHUNKS = 300_000
 #: Tokens in one file of blocks, about.
 FILE_TOKENS = 4_000_000
 _ROWS = 1_000
@@ -51,6 +53,7 @@ class BpeEncoder:
         hidden = [b for b in range(256) if b not in shown]
         self.symbols = {b: 256 + i for i, b in enumerate(hidden)}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
@@ -63,12 +66,15 @@ class BpeEncoder:
             return b"".join([known[chunk] for chunk in chunks])
         except KeyError:
             if len(known) > REMEMBERED_CHUNKS:
-                known.clear()
+                self.older, self.known = known, {}
+                known = self.known
             return b"".join([known.get(chunk) or self._learn(chunk) for chunk in chunks])
 
     def _learn(self, chunk: str) -> bytes:
         word = chunk.rstrip(string.punctuation)
-        if word.removeprefix(" ").isalpha():
+        if chunk in self.older:
+            found = self.older[chunk]
+        elif word.removeprefix(" ").isalpha():
             found = self._token_run(word) + (self._token_run(chunk[len(word):])
                                              if len(word) < len(chunk) else b"")
         else:
@@ -90,6 +96,12 @@ class BpeEncoder:
         return np.array(ids, np.uint32).tobytes()
 
 
+@functools.lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> BpeEncoder:
+    """The encoder of a tokenizer. Later tasks of the same Python worker go on with its memory."""
+    return BpeEncoder(tokenizer_json)
+
+
 def _loose_space(text: str) -> bool:
     """Whether a space stands between two white-space characters, or behind one at the end."""
     return any(match.start() and text[match.start() - 1].isspace()
@@ -109,7 +121,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BpeEncoder(tokenizer.value)
+        encoder = _worker_encoder(tokenizer.value)
         end = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             for low in range(0, batch.num_rows, _ROWS):
