@@ -8,7 +8,7 @@ Layout:
 
 - ``sources``: declared schemas of the raw feeds, readers, and a versioned table store.
 - ``functions``: column expressions shared by the jobs (list parsing, minute gaps, week numbers,
-  exact rounding, prices, size-checked lookups).
+  exact rounding, prices).
 - ``operators``: DataFrame-to-DataFrame jobs, grouped by subject.
 - ``plans``: entry points that read a folder of raw feeds and run one job end to end.
 - ``streaming``: Structured Streaming versions of the cleaning, counting and rating jobs.

@@ -1,6 +1,5 @@
 """Column expressions shared by the jobs."""
 
-from slicewise.functions.lookups import broadcast_if_small, fits, inline_map
 from slicewise.functions.numbers import (
     DEFAULT_PRICE,
     DEFAULT_PRICES,
@@ -32,8 +31,8 @@ from slicewise.functions.time import (
 
 __all__ = [
     "DEFAULT_PRICE", "DEFAULT_PRICES", "LIST_PRICES", "PAY_PER_KM",
-    "anchored_period_start", "broadcast_if_small", "clean_text", "date_literal", "fits",
-    "id_from_text", "id_list", "inline_map", "is_missing_text", "metres", "mileage_pay",
+    "anchored_period_start", "clean_text", "date_literal",
+    "id_from_text", "id_list", "is_missing_text", "metres", "mileage_pay",
     "minute_gap", "minute_index", "missing_spelling", "pizza_price", "round_ratio",
     "strip_spaces_and_tabs", "strip_white_space", "sunday_on_or_before", "sunday_week_of_year",
     "sunday_weeks_between",

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def minute_index(ts: Column) -> Column:
     """Whole minutes since 1970-01-01 00:00 of a timestamp truncated to its minute.
 
@@ -21,6 +22,18 @@ def minute_index(ts: Column) -> Column:
     return (days.cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
 
 
+def microsecond_index(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the timestamp's own clock."""
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return minute_index(ts) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def minutes_long(minutes: Column | int) -> Column:
+    """A day-time interval of so many minutes."""
+    minutes = F.lit(minutes) if isinstance(minutes, int) else minutes
+    return F.make_dt_interval(F.lit(0), F.lit(0), minutes)
+
+
 def minute_gap(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``: both truncated to the minute, then
     subtracted. 09:00:50 to 09:07:10 is 7; the gap is negative when ``end`` is earlier."""

@@ -10,18 +10,21 @@ from __future__ import annotations
 from importlib import resources
 
 from slicewise.operators import (
+    arrivals,
     cleaning,
     couriers,
     facts,
+    forecasts,
     ingredients,
     orders,
     pricing,
     ratings,
+    shifts,
     summaries,
 )
 
-__all__ = ["cleaning", "couriers", "facts", "ingredients", "orders", "pricing", "ratings",
-           "duckdb_sql", "duckdb_sql_names", "summaries"]
+__all__ = ["arrivals", "cleaning", "couriers", "duckdb_sql", "duckdb_sql_names", "facts",
+           "forecasts", "ingredients", "orders", "pricing", "ratings", "shifts", "summaries"]
 
 _CLEANED_VIEWS = "cleaned_views.sql"
 

@@ -13,7 +13,7 @@ report downstream works on typed columns:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.text import (
@@ -135,33 +135,35 @@ def unknown_reference_ids(lines: DataFrame, deliveries: DataFrame, names: DataFr
                           toppings: DataFrame, runners: DataFrame) -> DataFrame:
     """References to menu items, toppings and couriers that the menu and courier tables do not know.
 
-    Always four rows (pizza, exclusion, extra, runner), each a global aggregate.
+    Always four rows (pizza, exclusion, extra, runner). Lines are read once, and references are
+    counted per id before they meet the known ids.
     """
-    known_pizzas = names.select("pizza_id")
-    known_toppings = toppings.select(F.col("topping_id").alias("id"))
-    known_runners = runners.select("runner_id")
-
-    def summary(kind: str, per_id: DataFrame, id_col: str) -> DataFrame:
-        return per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                          F.count(id_col).alias("distinct_ids")) \
-            .select(F.lit(kind).alias("kind"), "rows", "distinct_ids")
-
-    # Each reference is counted per id first (map-side partial counts), so the anti joins see
-    # one row per id however often a popular id occurs.
-    pizzas = lines.where(F.col("pizza_id").isNotNull()).groupBy("pizza_id") \
-        .agg(F.count("*").alias("n")).join(known_pizzas, "pizza_id", "left_anti")
-    parts = [summary("pizza", pizzas, "pizza_id")]
-    for kind, col in (("exclusion", "exclusion_ids"), ("extra", "extra_ids")):
-        ids = lines.select(F.explode(col).alias("id")).groupBy("id") \
-            .agg(F.count("*").alias("n")).join(known_toppings, "id", "left_anti")
-        parts.append(summary(kind, ids, "id"))
-    couriers = deliveries.where(F.col("runner_id").isNotNull()).groupBy("runner_id") \
-        .agg(F.count("*").alias("n")).join(known_runners, "runner_id", "left_anti")
-    parts.append(summary("runner", couriers, "runner_id"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    def tagged(kind: str, ids) -> Column:
+        return F.transform(ids, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("id")))
+
+    def counted(df: DataFrame, references: Column) -> DataFrame:
+        return df.select(F.explode(references).alias("r")).select("r.kind", "r.id") \
+            .where("id is not null").groupBy("kind", "id").agg(F.count("*").alias("n"))
+
+    def known(df: DataFrame, column: str, *kinds: str) -> DataFrame:
+        return df.select(F.explode(F.array(*map(F.lit, kinds))).alias("kind"),
+                         F.col(column).alias("id"))
+
+    references = counted(lines, F.concat(
+        tagged("pizza", F.array("pizza_id")), tagged("exclusion", F.col("exclusion_ids")),
+        tagged("extra", F.col("extra_ids")))) \
+        .unionByName(counted(deliveries, tagged("runner", F.array("runner_id"))))
+    unknown = references.join(
+        known(names, "pizza_id", "pizza").unionByName(known(runners, "runner_id", "runner"))
+        .unionByName(known(toppings, "topping_id", "exclusion", "extra")),
+        ["kind", "id"], "left_anti")
+    kinds = ("pizza", "exclusion", "extra", "runner")
+    totals = unknown.agg(F.array(*[
+        F.struct(F.lit(kind).alias("kind"),
+                 F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).alias("rows"),
+                 F.count_if(F.col("kind") == kind).alias("distinct_ids"))
+        for kind in kinds]).alias("kinds"))
+    return totals.select(F.inline("kinds"))
 
 
 def orphan_orders(raw_lines: DataFrame, raw_trips: DataFrame) -> DataFrame:

@@ -1,18 +1,11 @@
-"""Ingredient reports: recipes, popular changes, labels and ingredient usage.
-
-Topping names are attached through a literal id-to-name map when the topping table is within
-``INLINE_MAP_LIMIT`` entries (a per-row lookup with no join); beyond that the same reports run
-as joins on the exploded ids.
-"""
+"""Ingredient reports: recipes, popular changes, labels and ingredient usage."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.lookups import inline_map
 from slicewise.operators.facts import delivered_orders
-from slicewise.session import work_dir
 
 
 def _known_pizzas(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -46,147 +39,130 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame, k: int = 1) -> DataFram
     return _top_topping(lines, toppings, "exclusion_ids", k)
 
 
-def _tagged_changes(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per element of each line's exclusion and extra lists: keys, kind ('X' or 'A'),
-    position within the list, topping id. Lines without changes give no row."""
-    exclusions = F.transform("exclusion_ids", lambda x, i: F.struct(
-        F.lit("X").alias("kind"), i.alias("pos"), x.alias("topping_id")))
-    extras = F.transform("extra_ids", lambda x, i: F.struct(
-        F.lit("A").alias("kind"), i.alias("pos"), x.alias("topping_id")))
-    return lines.select(*keys, F.explode(F.concat(exclusions, extras)).alias("c")) \
-        .select(*keys, "c.kind", "c.pos", "c.topping_id")
+def _tagged(column: str, kind: str) -> Column:
+    return F.transform(column, lambda x: F.struct(F.lit(kind).alias("kind"),
+                                                  x.alias("topping_id")))
 
 
 def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """One label per order and menu item: name, two spaces, 'Exclude-' and the excluded names,
     ',  Extra ' and the added names; names distinct, in ascending id order, joined by ','.
 
-    Changes are exploded and deduplicated per (order, item, kind, id) with map-side partial
-    aggregation, so each group's collected set is bounded by the number of known toppings.
+    Each group's collected sets are bounded by the number of known toppings.
     """
-    item_names = names.select("pizza_id", "pizza_name")
-    known = lines.join(item_names, "pizza_id")
-    keys = ["order_id", "pizza_name"]
-    name_map = inline_map(toppings, "topping_id", "topping_name")
-    if name_map is not None:
-        # Each line's known change ids, deduplicated per line by intersecting with the known
-        # ids; exclusions come first in one array, so an element's position tells its kind.
-        # One aggregation then merges them per group (map-side already), and names are looked
-        # up once per group afterwards.
-        known_ids = F.map_keys(name_map)
-        x = F.array_intersect("exclusion_ids", known_ids)
-        changes = known.select(*keys, F.size(x).alias("_nx"),
-                               F.posexplode_outer(F.concat(x, F.array_intersect(
-                                   "extra_ids", known_ids))).alias("_pos", "topping_id"))
-        is_x = F.col("_pos") < F.col("_nx")
-
-        def named(ids: Column) -> Column:
-            return F.transform(F.array_sort(ids), lambda t: F.struct(
-                t.alias("topping_id"), name_map[t].alias("topping_name")))
-
-        groups = changes.groupBy(*keys).agg(
-            named(F.collect_set(F.when(is_x, F.col("topping_id")))).alias("x"),
-            named(F.collect_set(F.when(~is_x, F.col("topping_id")))).alias("a"))
-    else:
-        topping_names = toppings.select("topping_id", "topping_name")
-        changes = _tagged_changes(known, keys).select(*keys, "kind", "topping_id").distinct() \
-            .join(topping_names, "topping_id")
-        entry = F.struct("topping_id", "topping_name")
-        collected = changes.groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.when(F.col("kind") == "X", entry))).alias("x"),
-            F.array_sort(F.collect_list(F.when(F.col("kind") == "A", entry))).alias("a"))
-        groups = known.select(*keys).distinct().join(collected, keys, "left")
-
-    def joined(c: str) -> Column:
-        return F.array_join(F.transform(F.coalesce(F.col(c), F.array()),
+    known = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id")
+    tagged = F.concat(_tagged("exclusion_ids", "X"), _tagged("extra_ids", "A"))
+    changes = known.select("order_id", "pizza_name", F.explode_outer(tagged).alias("c")) \
+        .select("order_id", "pizza_name", "c.kind", "c.topping_id") \
+        .join(toppings.select("topping_id", "topping_name"), "topping_id", "left")
+
+    def names_of(kind: str) -> Column:
+        entry = F.when((F.col("kind") == kind) & F.col("topping_name").isNotNull(),
+                       F.struct("topping_id", "topping_name"))
+        return F.array_join(F.transform(F.array_sort(F.collect_set(entry)),
                                         lambda e: e["topping_name"]), ",")
 
-    has_x = F.coalesce(F.size("x"), F.lit(0)) > 0
-    has_a = F.coalesce(F.size("a"), F.lit(0)) > 0
+    groups = changes.groupBy("order_id", "pizza_name") \
+        .agg(names_of("X").alias("x"), names_of("A").alias("a"))
     label = F.concat(
         F.col("pizza_name"), F.lit("  "),
-        F.when(has_x, F.concat(F.lit("Exclude-"), joined("x"))).otherwise(F.lit("")),
-        F.when(has_a, F.concat(F.lit(",  Extra "), joined("a"))).otherwise(F.lit("")))
+        F.when(F.col("x") != "", F.concat(F.lit("Exclude-"), F.col("x"))).otherwise(""),
+        F.when(F.col("a") != "", F.concat(F.lit(",  Extra "), F.col("a"))).otherwise(""))
     return groups.select("order_id", "pizza_name", label.alias("label"))
 
 
 def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """A readable label per line: 'Name - Exclude A, B - Extra C', list order and repeats kept.
 
-    With a small topping table this is a projection: each list is mapped to names through a
-    literal map, so no row moves between tasks.
+    Customers ask for the same lists again and again, so each distinct list is named once and the
+    names are joined to the lines.
     """
-    known = _known_pizzas(lines, names)
-    item_names = names.select("pizza_id", "pizza_name")
-    name_map = inline_map(toppings, "topping_id", "topping_name")
-    if name_map is not None:
-        def named(c: str) -> Column:
-            # Unknown ids map to NULL, which array_join leaves out.
-            return F.array_join(F.transform(c, lambda x: name_map[x]), ", ")
-
-        with_names = known.join(item_names, "pizza_id").select(
-            "order_id", "pizza_id", "pizza_name",
-            named("exclusion_ids").alias("x"), named("extra_ids").alias("a"))
-    else:
-        with_names = _line_names_by_join(known, toppings).join(item_names, "pizza_id")
+    lists = lines.select(F.explode(F.array("exclusion_ids", "extra_ids")).alias("ids")) \
+        .where(F.size("ids") > 0).distinct()
+    entry = F.struct("pos", "topping_name")
+    named = lists.select("ids", F.posexplode("ids").alias("pos", "topping_id")) \
+        .join(toppings.select("topping_id", "topping_name"), "topping_id") \
+        .groupBy("ids").agg(F.array_join(F.transform(F.array_sort(F.collect_list(entry)),
+                                                     lambda e: e["topping_name"]), ", ")
+                            .alias("names"))
+    labelled = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id") \
+        .join(named.select(F.col("ids").alias("exclusion_ids"), F.col("names").alias("x")),
+              "exclusion_ids", "left") \
+        .join(named.select(F.col("ids").alias("extra_ids"), F.col("names").alias("a")),
+              "extra_ids", "left")
     label = F.concat(
         F.col("pizza_name"),
         F.when(F.col("x") != "", F.concat(F.lit(" - Exclude "), F.col("x"))).otherwise(""),
         F.when(F.col("a") != "", F.concat(F.lit(" - Extra "), F.col("a"))).otherwise(""))
-    return with_names.select("order_id", "pizza_id", label.alias("label"))
+    return labelled.select("order_id", "pizza_id", label.alias("label"))
 
 
-def _line_names_by_join(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Join path of ``line_labels`` for a topping table too large to inline.
+def extra_topping_pairs(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """How many lines ask for two extra toppings together, and the lift: how often that is, set
+    against what chance would give.
 
-    Lines get a row id, their list elements are joined to the topping table and regrouped per
-    line (a group holds one line's own list), then the names go back onto the lines.
+    Lines with the same extras are counted before anything else, so popular choices cost no more
+    than rare ones.
     """
-    # The ids are fixed by a checkpoint, so both uses below see the same id for a line even if
-    # a lost task recomputes its input in another order.
-    work_dir(lines.sparkSession)
-    keyed = lines.withColumn("line_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    elements = _tagged_changes(keyed, ["line_id"]) \
-        .join(toppings.select("topping_id", "topping_name"), "topping_id")
-    entry = F.struct("pos", "topping_name")
-
-    def names_of(kind: str) -> Column:
-        ordered = F.array_sort(F.collect_list(F.when(F.col("kind") == kind, entry)))
-        return F.array_join(F.transform(ordered, lambda e: e["topping_name"]), ", ")
-
-    per_line = elements.groupBy("line_id").agg(names_of("X").alias("x"), names_of("A").alias("a"))
-    return keyed.join(per_line, "line_id", "left").select(
-        "order_id", "pizza_id",
-        F.coalesce("x", F.lit("")).alias("x"), F.coalesce("a", F.lit("")).alias("a"))
-
-
-def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
-                     toppings: DataFrame) -> DataFrame:
-    """How often each known topping went into delivered pizzas, after removals and additions.
+    chosen = lines.where(F.size("extra_ids") > 0) \
+        .groupBy(F.array_sort(F.array_distinct("extra_ids")).alias("ids")) \
+        .agg(F.count("*").alias("n"))
+    # What is left of a list once unknown ids are gone; ids stay in ascending order.
+    known = chosen.select("ids", "n", F.explode("ids").alias("topping_id")) \
+        .join(toppings.select("topping_id"), "topping_id", "left_semi") \
+        .groupBy("ids", "n").agg(F.array_sort(F.collect_set("topping_id")).alias("known"))
+    uses = known.select("n", F.explode("known").alias("topping_id")) \
+        .groupBy("topping_id").agg(F.sum("n").alias("uses"))
+    pairs = known.select("n", "known", F.posexplode("known").alias("pos", "topping_a")) \
+        .select("n", "topping_a",
+                F.explode(F.expr("slice(known, pos + 2, size(known))")).alias("topping_b")) \
+        .groupBy("topping_a", "topping_b").agg(F.sum("n").alias("pizzas"))
+    total = known.agg(F.sum("n").cast("double")).scalar()
+    return pairs \
+        .join(uses.select(F.col("topping_id").alias("topping_a"), F.col("uses").alias("uses_a")),
+              "topping_a") \
+        .join(uses.select(F.col("topping_id").alias("topping_b"), F.col("uses").alias("uses_b")),
+              "topping_b") \
+        .select("topping_a", "topping_b", "pizzas",
+                (F.col("pizzas") * total / (F.col("uses_a").cast("double") * F.col("uses_b")))
+                .alias("lift"))
+
+
+def ingredients_used(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
+                     *keys: str) -> DataFrame:
+    """Uses of each topping id in delivered pizzas, per value of the key columns of ``lines``.
 
     A line's ingredients are its recipe with every excluded id removed, plus its extras. They are
     exploded and summed with map-side partial aggregation; only per-topping sums shuffle.
     """
     # Identical lines of an order collapse to one weighted row before the join, so an order with
     # a great many repeated lines moves once per task.
-    weighted = lines.groupBy("order_id", "pizza_id", "exclusion_ids", "extra_ids") \
+    weighted = lines.groupBy("order_id", "pizza_id", "exclusion_ids", "extra_ids", *keys) \
         .agg(F.count("*").alias("n"))
     delivered = weighted.join(delivered_orders(deliveries), "order_id", "left_semi")
     with_recipe = delivered.join(recipes.select("pizza_id", "topping_ids"),
                                  "pizza_id", "left")
     kept = F.filter(F.coalesce(F.col("topping_ids"), F.array().cast("array<bigint>")),
                     lambda t: ~F.array_contains(F.col("exclusion_ids"), t))
-    used = with_recipe.select("n", F.explode(F.concat(kept, F.col("extra_ids"))).alias("topping_id"))
-    counts = used.groupBy("topping_id").agg(F.sum("n").alias("uses"))
-    return counts.join(toppings.select("topping_id", "topping_name"),
-                       "topping_id").select("topping_id", "topping_name", "uses") \
-        .orderBy(F.desc("uses"), "topping_id")
+    return with_recipe \
+        .select(*keys, "n", F.explode(F.concat(kept, F.col("extra_ids"))).alias("topping_id")) \
+        .groupBy(*keys, "topping_id").agg(F.sum("n").alias("uses"))
+
+
+def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
+                     toppings: DataFrame) -> DataFrame:
+    """How often each known topping went into delivered pizzas, after removals and additions."""
+    return ingredients_used(lines, deliveries, recipes) \
+        .join(toppings.select("topping_id", "topping_name"), "topping_id") \
+        .select("topping_id", "topping_name", "uses").orderBy(F.desc("uses"), "topping_id")
 
 
 def topping_changes_by_pizza(lines: DataFrame, names: DataFrame,
                              toppings: DataFrame) -> DataFrame:
     """Per menu item and known topping, how often it was added and removed."""
-    changes = _tagged_changes(_known_pizzas(lines, names), ["pizza_id"]) \
+    tagged = F.concat(_tagged("exclusion_ids", "X"), _tagged("extra_ids", "A"))
+    changes = _known_pizzas(lines, names).select("pizza_id", F.explode(tagged).alias("c")) \
+        .select("pizza_id", "c.kind", "c.topping_id") \
         .join(toppings.select("topping_id"), "topping_id", "left_semi")
     return changes.groupBy("pizza_id", "topping_id").agg(
         F.count_if(F.col("kind") == "A").alias("added"),

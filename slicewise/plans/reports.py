@@ -7,18 +7,24 @@ so Catalyst prunes the columns a report does not need right at the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slicewise.operators import (
+    arrivals,
     cleaning,
     couriers,
+    forecasts,
     ingredients,
     orders,
     pricing,
     ratings,
+    shifts,
     summaries,
 )
-from slicewise.plans.inputs import Inputs, store_for
+from slicewise.plans.inputs import Inputs, release_dir, store_for
 from slicewise.session import work_dir
 
 # Loading, cleaning and lookups.
@@ -435,3 +441,63 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per courier: volume, success rate, km, revenue, pay and mean rating."""
     i = Inputs(spark, data_dir)
     return summaries.runner_scorecard(i.runners, i.deliveries, i.lines, i.ratings)
+
+
+# Staffing, arrivals and forecasts.
+
+
+def runner_shift_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per courier and hour of pickup, how many trips were in flight at once."""
+    return shifts.runner_shift_load(Inputs(spark, data_dir).deliveries)
+
+
+def runner_work_sessions(spark: SparkSession, data_dir: str, break_min: int = 240) -> DataFrame:
+    """Each courier's stretches of work, separated by breaks of more than ``break_min`` minutes."""
+    return shifts.runner_work_sessions(Inputs(spark, data_dir).deliveries, break_min)
+
+
+def extra_topping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra toppings that customers ask for together on one pizza."""
+    i = Inputs(spark, data_dir)
+    return ingredients.extra_topping_pairs(i.lines, i.toppings)
+
+
+def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines were received after those of later-placed orders, with the delay."""
+    i = Inputs(spark, data_dir)
+    return arrivals.late_order_arrivals(i.lines, i.raw.line_receipts)
+
+
+def incremental_daily_volume(spark: SparkSession, data_dir: str,
+                             since: str = "2021-12-31 00:00:00") -> DataFrame:
+    """Load the order lines received since a time into the stored daily volumes, and report the
+    days that changed. Loading the same lines again stores and reports the same."""
+    i = Inputs(spark, data_dir)
+    store = store_for(spark, data_dir)
+    lines = arrivals.with_arrival(i.lines, i.raw.line_receipts, since)
+    older = store.replace("daily_volume_before", arrivals.daily_volume(lines.where("not is_new")))
+    changes = store.replace("daily_volume_changes", arrivals.volume_changes(lines, older))
+    store.replace("daily_volume", arrivals.apply_changes(older, changes))
+    return changes
+
+
+def ingredient_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2021-12-01",
+                               weeks: int = 4) -> DataFrame:
+    """Forecast use of each ingredient in the coming weeks, beside what was used."""
+    i = Inputs(spark, data_dir)
+    return forecasts.ingredient_demand_forecast(i.lines, i.deliveries, i.recipes, i.toppings,
+                                                start, weeks)
+
+
+def delivery_eta(spark: SparkSession, data_dir: str, since: str = "2021-10-01") -> DataFrame:
+    """Estimated and actual minutes from placing to the door for orders placed since a day, as
+    learned from all earlier orders. The trained estimator is kept in the work folder."""
+    i = Inputs(spark, data_dir)
+    times = forecasts.delivery_times(i.lines, i.deliveries)
+    is_test = F.col("placed") >= F.lit(since).cast("timestamp_ntz")
+    earlier, later = times.where(~is_test), times.where(is_test)
+    if earlier.isEmpty():
+        return later.select("order_id", "actual_min", F.lit(None).cast("double").alias("eta_min"))
+    model = forecasts.train_eta(earlier)
+    model.save(f"{release_dir(spark)}/delivery-eta/{uuid.uuid4().hex}")
+    return forecasts.estimate_eta(later, model)

@@ -54,9 +54,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("order_id", T.StringType()),
         T.StructField("rating", T.IntegerType()),
     ]),
+    "line_receipts": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# Feeds kept as stored tables; receipts only describe how the line feed arrived.
+RAW_TABLES = tuple(name for name in RAW_SCHEMAS if name != "line_receipts")
 
 
 def raw_path(data_dir: str, name: str) -> str:

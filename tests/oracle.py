@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-from slicewise.sources.raw import RAW_TABLES, raw_path
+from slicewise.sources.raw import RAW_SCHEMAS, raw_path
 
 
 def data_root() -> str:
@@ -19,7 +19,7 @@ def data_root() -> str:
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_path(data_dir, name)}')")
     rel = con.execute(sql)
     columns = [d[0] for d in rel.description]

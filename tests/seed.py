@@ -52,6 +52,7 @@ SEED = {
     "customerratings": [("101", "1", 3), ("101", "2", 4), ("102", "3", 2), ("103", "4", 5),
                         ("104", "5", 4), ("105", "7", 5), ("102", "8", 4), ("104", "10", 5)],
     "stored_ratings": [],
+    "line_receipts": [],
 }
 
 

@@ -33,7 +33,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in plan
 
 
-def test_menu_tables_are_broadcast_after_a_size_check(spark, small_dir):
+def test_small_menu_tables_are_broadcast(spark, small_dir):
     plan = plan_text(reports.pizzas_by_type(spark, small_dir))
     assert "BroadcastHashJoin" in plan
 
@@ -53,12 +53,8 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
 @pytest.mark.parametrize("name", ["order_labels", "line_labels", "pizzas_by_type",
                                   "unknown_reference_ids", "ingredient_usage",
                                   "customer_favourite_pizza", "standard_ingredients"])
-def test_join_fallback_for_large_dimensions_gives_same_rows(spark, small_dir, monkeypatch, name):
-    from slicewise.functions import lookups
-
-    inlined = normalise(getattr(reports, name)(spark, small_dir).collect())
-    monkeypatch.setattr(lookups, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(lookups, "INLINE_MAP_LIMIT", 0)
+def test_large_menu_tables_give_the_same_rows(spark, small_dir, name):
+    broadcast = normalise(getattr(reports, name)(spark, small_dir).collect())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = getattr(reports, name)(spark, small_dir)
@@ -66,7 +62,7 @@ def test_join_fallback_for_large_dimensions_gives_same_rows(spark, small_dir, mo
         joined = normalise(df.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert joined == inlined
+    assert joined == broadcast
 
 
 @pytest.mark.parametrize("name", ["runner_avg_times", "order_prep_time", "delivery_time_range",
