@@ -58,7 +58,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
 
 def _header(text: bytes) -> tuple[dict[bytes, bytes], int]:
     """The fields behind a magic line and where the block starts; no fields if it is no record."""
-    end = text.find(b"\r\n\r\n", 0, 65_536)
+    end = text.find(b"\r\n\r\n")
     fields = {k.lower(): v for k, v in _FIELD.findall(text[:end])} if end >= 0 else {}
     if b"warc-type" in fields and fields.get(b"content-length", b"").isdigit():
         return fields, end + 4

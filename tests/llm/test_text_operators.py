@@ -186,6 +186,20 @@ def test_archives_with_records_inside_payloads(spark, tmp_path):
         assert bytes(got[i].payload) == (b"" if i in (3, 5) else data)
 
 
+def test_archives_with_long_urls(spark, tmp_path):
+    urls = [f"http://a/{i}?q=" + "x" * (100_000 if i == 3 else 10) for i in range(12)]
+    table = spark.createDataFrame([(i, url, f"{i} " * 3_000) for i, url in enumerate(urls)],
+                                  "page_id long, url string, html string").coalesce(1)
+    write_archives(table, f"{tmp_path}/a")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = {int(r.record_id): r.uri for r in read_archives(spark, f"{tmp_path}/a/archives").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == dict(enumerate(urls))
+
+
 def test_url_verdicts(spark):
     urls = [None, "", "no scheme", "http://A.Com", "http://a.com/x?q#f", "https://b.example.com/en/1",
             "https://www.example.com/en/1", "http://x.net/es/", "ftp://notnet/es/"]
