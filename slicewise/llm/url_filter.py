@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.session import work_dir
+
 FEATURES = ("n_chars", "host_chars", "n_labels", "depth", "digit_share", "dash_share", "entropy",
             "n_parameters", "suffix_blocked", "suffix_seen")
 
@@ -78,15 +81,19 @@ def train_url_model(labelled: DataFrame, max_urls: int = 5_000
                     ) -> tuple[PipelineModel | None, DataFrame]:
     """Gradient-boosted trees from labelled URLs (``url``, ``host``, ``path``, ``blocked`` 0 or 1).
 
-    At most ``max_urls`` are used, chosen by the hash of the URL. Returns the model and the table
-    of host suffixes with their smoothed share of blocked URLs. The model is None where the URLs
-    do not show both labels.
+    Returns the model and the table of the host suffixes of all labelled URLs with their smoothed
+    share of blocked ones; it is stored, so that Spark knows its size when it chooses how to join
+    it. The trees are fitted on at most ``max_urls`` URLs, chosen by the hash of the URL. The model
+    is None where these do not show both labels.
     """
+    spark = labelled.sparkSession
+    folder = f"{work_dir(spark)}/suffixes-{uuid.uuid4().hex}"
+    _described(labelled).groupBy("suffix").agg(
+        ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
+        F.log1p(F.count("*")).alias("suffix_seen")).write.parquet(folder)
+    suffixes = spark.read.parquet(folder)
     sample = _described(labelled.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_urls)) \
         .coalesce(1).checkpoint()
-    suffixes = sample.groupBy("suffix").agg(
-        ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
-        F.log1p(F.count("*")).alias("suffix_seen")).coalesce(1).checkpoint()
     if sample.select("blocked").distinct().count() < 2:
         return None, suffixes
     trees = GBTClassifier(labelCol="blocked", maxIter=12, maxDepth=4, stepSize=0.2, seed=7)

@@ -2,6 +2,7 @@
 notices and pages here are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import struct
@@ -18,7 +19,7 @@ from slicewise.llm.passage_classifier import score_quality, train_quality_model
 from slicewise.llm.quality_rules import judge_quality
 from slicewise.llm.token_files import read_token_files, write_token_files
 from slicewise.llm.unigram import decode, encode
-from slicewise.llm.url_filter import filter_urls
+from slicewise.llm.url_filter import filter_urls, train_url_model
 from slicewise.llm.warc import MAGIC, read_archives, write_archives
 
 ODD = ["", None, " \n\t", "one", "a  b \n c ", "x" * 30_000, "é ü 🎉 ▁ 　", "<|endoftext|> it's"]
@@ -213,3 +214,11 @@ def test_url_verdicts(spark):
     assert (got[3].host, got[3].path, got[4].path) == ("a.com", "", "/x")
     assert {r.verdict for r in got.values()} == {"allow", "block"} and got[5].verdict == "block"
     assert filter_urls(table.limit(0), rules).count() == 0
+
+
+def test_suffixes_of_all_labelled_urls_count(spark):
+    rows = [(f"http://h{i % 20}.com/{i}", f"h{i % 20}.com", f"/{i}", float(i % 2)) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, blocked double")
+    _, suffixes = train_url_model(labelled, max_urls=8)
+    assert {r.suffix: (round(r.suffix_blocked, 9), round(r.suffix_seen, 9)) for r in suffixes.collect()} \
+        == {f"h{i}.com": (0.8 if i % 2 else 0.2, round(math.log(4), 9)) for i in range(20)}
