@@ -36,7 +36,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
                         F.octet_length(payload).alias("size"))
     rows.where(F.col("size") >= min_shared_bytes).groupBy("digest") \
         .agg(F.max("number").alias("keeper"), F.count("*").alias("rows")).where("rows > 1") \
-        .select("digest", "keeper").coalesce(1).write.parquet(f"{folder}/shared")
+        .select("digest", "keeper").write.parquet(f"{folder}/shared")
     shared = pages.sparkSession.read.parquet(f"{folder}/shared")
     revisit = F.col("keeper").isNotNull() & (F.col("keeper") != F.col("number"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Length: "), F.col("size").cast("string"),

@@ -201,6 +201,18 @@ def test_archives_with_long_urls(spark, tmp_path):
     assert got == dict(enumerate(urls))
 
 
+def test_repeated_payloads_are_listed_in_parallel(spark, tmp_path):
+    table = spark.range(80).selectExpr("id page_id", "'u' url", "repeat(string(id % 40), 1000) html")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_archives(table, f"{tmp_path}/a")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    shared = spark.read.parquet(f"{tmp_path}/a/shared")
+    assert sorted(r.keeper for r in shared.collect()) == list(range(40, 80))
+    assert len(shared.inputFiles()) > 1
+
+
 def test_url_verdicts(spark):
     urls = [None, "", "no scheme", "http://A.Com", "http://a.com/x?q#f", "https://b.example.com/en/1",
             "https://www.example.com/en/1", "http://x.net/es/", "ftp://notnet/es/"]
