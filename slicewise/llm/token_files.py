@@ -43,12 +43,13 @@ class BpeEncoder:
 
     A byte-level BPE splits texts so that no token runs from another character into a space.
     Where every space has a character on one side at least, encoding chunk by chunk is therefore
-    the same as encoding the whole text; other texts go to the tokenizer as a whole.
+    the same as encoding the whole text; other texts go to the tokenizer as a whole, and so do
+    texts that spell out an added token such as ``<|endoftext|>``, which gets its own id.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
         hidden = [b for b in range(256) if b not in shown]
         self.symbols = {b: 256 + i for i, b in enumerate(hidden)}
@@ -58,7 +59,7 @@ class BpeEncoder:
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
         parts = text.split(" ")
-        if not all(parts[1:-1]) or _loose_space(text):
+        if not all(parts[1:-1]) or _loose_space(text) or any(t in text for t in self.added):
             return self._library(text)
         chunks = [parts[0], *(" " + part for part in parts[1:])] if text else []
         known = self.known

@@ -126,7 +126,6 @@ def test_token_files_equal_the_tokenizer(spark, docs, empty, tmp_path):
     write_token_files(docs, f"{tmp_path}/tokens", path, 2)
     got = sorted(read_token_files(spark, f"{tmp_path}/tokens").collect(), key=lambda r: r.start)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     start = 0
     for row, doc in zip(got, docs.orderBy("doc_id").collect(), strict=True):
         ids = tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [2]
