@@ -22,6 +22,8 @@ FURNITURE_WORDS = frozenset(
     "notices outbrain pagination popup promo promotion promoted related reply replies share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription taboola toolbar widget "
     "complementary contentinfo search respond recommended".split())
+#: Those of them that mark what readers wrote.
+READER_WORDS = frozenset("comment comments disqus reply replies respond".split())
 #: Elements that end a run of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -48,12 +50,15 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 class Element:
     """An element with its text runs (strings) and child elements in page order."""
 
-    __slots__ = ("name", "parent", "parts", "furniture", "points")
+    __slots__ = ("name", "parent", "parts", "furniture", "points", "readers", "size", "links",
+                 "articles", "titled")
 
     def __init__(self, name: str, parent: Element | None, furniture: bool = False):
         self.name, self.parent, self.furniture = name, parent, furniture
         self.parts: list[str | Element] = []
         self.points = 0.0
+        self.readers = self.titled = False
+        self.size = self.links = self.articles = 0
 
 
 def parse(html: str) -> Element:
@@ -89,6 +94,7 @@ def parse(html: str) -> Element:
                  for word in re.split(r"[^a-z]+", "".join(groups).lower())}
         child = Element(name, here, name in FURNITURE or name in HIDDEN
                         or bool(marks & FURNITURE_WORDS) and name not in ("article", "main"))
+        child.readers = bool(marks & READER_WORDS)
         here.parts.append(child)
         if name not in VOID and not match[4].endswith("/"):
             here = child
@@ -129,6 +135,62 @@ def _walk(root: Element) -> Iterator[Element]:
                      if not isinstance(p, str) and not p.furniture)
 
 
+def _add_up(elements: list[Element]) -> None:
+    """Sets what each element holds with all below it: characters, those in links, and articles.
+    Parents come before their children. What readers wrote counts as nothing; an element with a
+    main heading or an article is more than that, whatever its class."""
+    for element in elements:
+        element.size = sum(len(p) for p in element.parts if isinstance(p, str) and not p.isspace())
+        element.links = 0
+        element.articles = int(element.name == "main"
+                               or element.name == "article" and not element.readers)
+        element.titled = element.name == "h1"
+    for element in reversed(elements):
+        if element.name == "a":
+            element.links = element.size
+        if element.readers and not element.titled and not element.articles:
+            element.size = element.links = 0
+        if above := element.parent:
+            above.size += element.size
+            above.links += element.links
+            above.articles += element.articles
+            above.titled = above.titled or element.titled
+
+
+def _uncover(root: Element) -> list[Element]:
+    """Finds wrappers, such as a form around the whole page or a ``has-sidebar`` class, that are
+    marked as furniture but hold the text of the page, and takes the mark away.
+
+    Where no article is in sight, these are the elements that hold one or most of the page's text
+    outside links. Returns those that hold an article but not most of the text.
+    """
+    layer, doubtful, counted = [root], [], False
+    while layer:
+        covered, stack = [], layer
+        while stack:
+            element = stack.pop()
+            if element.name in ("article", "main"):
+                return doubtful
+            for part in element.parts:
+                if not isinstance(part, str):
+                    (covered if part.furniture else stack).append(part)
+        if covered and not counted:
+            everything, stack, counted = [], [root], True
+            while stack:
+                element = stack.pop()
+                everything.append(element)
+                stack.extend(p for p in element.parts
+                             if not isinstance(p, str) and p.name not in HIDDEN)
+            _add_up(everything)
+        half = (root.size - root.links) / 2
+        layer = [e for e in covered if e.name not in HIDDEN
+                 and (e.articles or e.size - e.links > half)]
+        for element in layer:
+            element.furniture = False
+        doubtful += [e for e in layer if e.size - e.links <= half]
+    return doubtful
+
+
 def _blocks(element: Element) -> list[str]:
     """Texts of an element's blocks in page order, without furniture."""
     blocks, run = [], []
@@ -162,11 +224,17 @@ def main_text(html: str | None) -> str:
     """The blocks of the best container and of its siblings that score well, joined by a blank
     line; empty if the page has no text."""
     root = parse(html or "")
+    doubtful = _uncover(root)
     containers = list(_walk(root))
     for element in containers:
         if element.name in BLOCKS and element.name not in ("article", "main") or element is root:
             _measure(element)
     best = max(containers, key=lambda e: e.points)
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    for element in doubtful:
+        element.furniture = element not in path
     marked = best
     while marked.parent and marked.name not in ("article", "main"):
         marked = marked.parent

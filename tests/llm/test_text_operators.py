@@ -166,6 +166,16 @@ def test_main_text(spark):
     assert got[1].n_chars == len(main_text(page)) and got[2].text == got[3].text == ""
 
 
+def test_wrappers_named_like_furniture_keep_their_text():
+    text = "<h1>Title</h1><p>One, two, three.</p><p>Four, five.</p>"
+    menu = "<div class='menu'><a>Home</a></div>"
+    readers = "<div class='comments'><article class='comment'><p>" + "Nice, nice. " * 40 + "</article></div>"
+    for inner in (text, f"<article>{text}</article>"):
+        for page in (f"<div class='content has-sidebar'>{menu}{inner}</div>{readers}",
+                     f"<form action='/'>{menu}<div>{inner}</div>{readers}</form>"):
+            assert main_text(page) == "Title\n\nOne, two, three.\n\nFour, five.", page
+
+
 def test_archives_with_records_inside_payloads(spark, tmp_path):
     inner = MAGIC + "WARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     bodies = ["", None, inner, inner * 40, inner * 40, "é" * 600, "é" * 600, "x" * 999, "x" * 999]
