@@ -221,8 +221,12 @@ def _blocks(element: Element) -> list[str]:
 
 
 def main_text(html: str | None) -> str:
-    """The blocks of the best container and of its siblings that score well, joined by a blank
-    line; empty if the page has no text."""
+    """The blocks of the main text, joined by a blank line; empty if the page has no text.
+
+    In a page with an article these are the blocks of the best one and of its siblings that score
+    well. Other pages may spread their text over many sections: all count but page headers and
+    those that are mostly links.
+    """
     root = parse(html or "")
     doubtful = _uncover(root)
     containers = list(_walk(root))
@@ -240,6 +244,15 @@ def main_text(html: str | None) -> str:
         marked = marked.parent
     if marked.parent:
         best = marked
+    else:
+        _add_up([e for e in containers if not e.furniture])
+        for above in path[1:]:
+            for part in above.parts:
+                if isinstance(part, Element) and part not in path and (
+                        part.name == "header" or 2 * part.links > part.size
+                        and not (above is best.parent and part.name in ("p", "h1"))):
+                    part.furniture = True
+        best = root
     kept = [best]
     if best.parent:
         enough = max(5.0, best.points * 0.2)

@@ -176,6 +176,15 @@ def test_wrappers_named_like_furniture_keep_their_text():
             assert main_text(page) == "Title\n\nOne, two, three.\n\nFour, five.", page
 
 
+def test_short_sections_without_an_article_are_kept():
+    long = "Many words, with commas, in a row. " * 20
+    page = ("<header><p>Site</p></header><div><ul><li><a>Home</a><li><a>News</a></ul></div><div>"
+            f"<div><h2>A</h2><p>{long}</p><p>{long}</p></div><div><h2>B</h2><p>Short.</p></div>"
+            "<div><div><h2>C</h2><p>See <a>this</a> as well.</p></div></div></div><footer>f</footer>")
+    assert main_text(page).split("\n\n") == ["A", long.strip(), long.strip(), "B", "Short.", "C",
+                                             "See this as well."]
+
+
 def test_archives_with_records_inside_payloads(spark, tmp_path):
     inner = MAGIC + "WARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     bodies = ["", None, inner, inner * 40, inner * 40, "é" * 600, "é" * 600, "x" * 999, "x" * 999]
