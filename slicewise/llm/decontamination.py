@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bytes of a q-gram; eight fit a 64-bit number, so q-grams are compared exactly.
+#: Most bytes of a q-gram; eight fit a 64-bit number, so q-grams are compared exactly.
 Q = 8
 #: Text bytes looked at together, and bytes of benchmark items broadcast at once.
 SLICE_BYTES, ITEM_BYTES = 1 << 20, 1 << 22
@@ -19,14 +19,15 @@ _RESULT = "id long, item long, first long, last long, edits int"
 
 
 class ItemIndex:
-    """The q-grams of a block of benchmark items."""
+    """The q-grams, of ``q`` bytes each, of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, bytes]], percent: int):
+    def __init__(self, items: list[tuple[int, bytes]], percent: int, q: int):
+        self.q = q
         self.ids = np.array([i for i, _ in items])
         self.texts = [text for _, text in items]
         self.sizes = np.array([len(t) for t in self.texts])
         self.budget = self.sizes * percent // 100
-        grams = [qgrams(np.frombuffer(t, np.uint8)) for t in self.texts]
+        grams = [qgrams(np.frombuffer(t, np.uint8), q) for t in self.texts]
         order = np.argsort(codes := np.concatenate(grams), kind="stable")
         self.codes = codes[order]
         self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
@@ -35,14 +36,25 @@ class ItemIndex:
         self.maybe[_slot(self.codes)] = True
 
 
-def qgrams(text: np.ndarray) -> np.ndarray:
-    """The ``Q`` bytes from each position on, as one number each."""
-    count = max(0, len(text) - Q + 1)
+def index_items(items: list[tuple[int, bytes]], percent: int) -> list[ItemIndex]:
+    """Indexes of all items of at least ``Q`` bytes. Short items get q-grams so short that one at
+    least outlives the most edits allowed."""
+    groups: dict[int, list[tuple[int, bytes]]] = {}
+    for item, text in items:
+        if len(text) >= Q:
+            q = min(Q, len(text) // (len(text) * percent // 100 + 1))
+            groups.setdefault(q, []).append((item, text))
+    return [ItemIndex(group, percent, q) for q, group in groups.items()]
+
+
+def qgrams(text: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` bytes from each position on, as one number each."""
+    count = max(0, len(text) - q + 1)
     codes = np.empty(count, np.uint64)
-    data = text.tobytes()
+    data = text.tobytes() + bytes(Q - q)
     for i in range(min(Q, count)):
         codes[i::Q] = np.frombuffer(data, np.uint64, (count - i + Q - 1) // Q, i)
-    return codes
+    return codes if q == Q else codes & np.uint64((1 << 8 * q) - 1)
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:
@@ -52,11 +64,11 @@ def _slot(codes: np.ndarray) -> np.ndarray:
 def candidate_regions(text: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int]]:
     """Item number and diagonals (lowest and highest) of regions that may hold an item.
 
-    An item of m bytes with at most k edits keeps m - Q + 1 - k * Q of its q-grams, all on
+    An item of m bytes with at most k edits keeps m - q + 1 - k * q of its q-grams, all on
     diagonals (text position minus item position) at most k apart. Diagonals are counted in bands
     of k + 1; two neighbouring bands together hold every such region.
     """
-    codes = qgrams(text)
+    codes = qgrams(text, index.q)
     at = np.flatnonzero(index.maybe[_slot(codes)])
     low = np.searchsorted(index.codes, codes[at], "left")
     hits = np.searchsorted(index.codes, codes[at], "right") - low
@@ -72,7 +84,7 @@ def candidate_regions(text: np.ndarray, index: ItemIndex) -> list[tuple[int, int
     adjacent = np.flatnonzero(np.diff(bands) == 1)
     following[adjacent] = shared[adjacent + 1]
     item, band = bands >> 40, bands & ((1 << 40) - 1)
-    enough = index.sizes[item] - Q + 1 - Q * index.budget[item]
+    enough = index.sizes[item] - index.q + 1 - index.q * index.budget[item]
     found = np.flatnonzero(shared + following >= np.maximum(enough, 1))
     item, width = item[found], index.budget[item[found]] + 1
     lowest = band[found] * width - index.sizes[item]
@@ -117,9 +129,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     One row per document row and item: the id, the item's id, ``first`` and ``last`` (byte span of
     its best place in the UTF-8 text) and ``edits``. Case of A-Z and the kind of white space do
     not count as edits. Whole texts are searched. NULL or empty texts hold nothing; items that are
-    NULL or have fewer than 16 bytes are too short to tell and are never reported. The benchmark
-    is read in blocks of ``ITEM_BYTES``, each searched for in all documents, so it may have any
-    size. ``percent`` must be below 12 for the lemma to leave a bound.
+    NULL or blank are never reported, and items too short for one edit must occur exactly. The
+    benchmark is read in blocks of ``ITEM_BYTES``, each searched for in all documents, so it may
+    have any size. ``percent`` must be below 12 for the lemma to leave a bound.
     """
     spark = docs.sparkSession
     if not 0 <= percent < 12:
@@ -136,7 +148,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     block, size = [], 0
     for item, text in items.toLocalIterator():
         text = bytes(text or b"").translate(_FOLD).strip()
-        if item is None or len(text) < 2 * Q:
+        if item is None or not text:
             continue
         block.append((item, text))
         size += len(text)
@@ -151,7 +163,8 @@ def _search(spark: SparkSession, block: list[tuple[int, bytes]], percent: int):
     items = spark.sparkContext.broadcast(block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items.value, percent)
+        indexes = index_items(items.value, percent)
+        shortest = [(item, text) for item, text in items.value if len(text) < Q]
         for batch in batches:
             rows, waiting, size = [], [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -160,10 +173,10 @@ def _search(spark: SparkSession, block: list[tuple[int, bytes]], percent: int):
                     waiting.append((doc, text.translate(_FOLD)))
                     size += len(text)
                 if size >= SLICE_BYTES:
-                    rows += _search_texts(waiting, index)
+                    rows += _search_texts(waiting, indexes, shortest)
                     waiting, size = [], 0
             if waiting:
-                rows += _search_texts(waiting, index)
+                rows += _search_texts(waiting, indexes, shortest)
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = [pa.int64()] * 4 + [pa.int32()]
             yield pa.RecordBatch.from_arrays(
@@ -172,10 +185,21 @@ def _search(spark: SparkSession, block: list[tuple[int, bytes]], percent: int):
     return run
 
 
-def _search_texts(texts: list[tuple[int, bytes]], index: ItemIndex) -> list[tuple]:
-    """Places of items in texts that are searched as one, with a zero byte between them."""
+def _search_texts(texts: list[tuple[int, bytes]], indexes: list[ItemIndex],
+                  shortest: list[tuple[int, bytes]]) -> list[tuple]:
+    """Places of items in texts that are searched as one, with a zero byte between them. The
+    shortest items are looked up as they are."""
     ends = np.cumsum([len(t) + 1 for _, t in texts])
     data = np.frombuffer(b"\0".join(t for _, t in texts) + b"\0", np.uint8)
+    rows = [(doc, item, at, at + len(wanted), 0) for item, wanted in shortest
+            for doc, text in texts if (at := text.find(wanted)) >= 0]
+    for index in indexes:
+        rows += _search_index(texts, ends, data, index)
+    return rows
+
+
+def _search_index(texts: list[tuple[int, bytes]], ends: np.ndarray, data: np.ndarray,
+                  index: ItemIndex) -> list[tuple]:
     best: dict[tuple[int, int], tuple] = {}
     for item, low, high in candidate_regions(data, index):
         size, budget = int(index.sizes[item]), int(index.budget[item])

@@ -121,6 +121,16 @@ def test_passages_are_found_with_edits(spark, docs, empty):
     assert find_passages(docs, items).count() == 0 and find_passages(empty, items).count() == 0
 
 
+def test_short_passages_are_found(spark):
+    items = ["q7z", "12345678", "klmnopqrstuv", "klmnopqrstuvwxyz0123", "ABCDEFGHIJKLMNOPQRSTUVWXYZ01234", " "]
+    texts = ["Q7Z", "12345678", "klmnop#rstuv", "klmnop#rstuvw#yz0123", "ABCDEFG#IJKLMNO#QRSTUVW#YZ01234", "-"]
+    table = spark.createDataFrame([(i, f"... {t} ...") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = find_passages(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first, r.last, r.edits) for r in got.collect()} \
+        == {(i, i, 4, 4 + len(texts[i]), texts[i].count("#")) for i in range(5)} \
+        | {(3, 2, 4, 16, 1), (4, 2, 14, 26, 1), (4, 3, 14, 34, 2)}
+
+
 def test_token_files_equal_the_tokenizer(spark, docs, empty, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(docs, f"{tmp_path}/tokens", path, 2)
