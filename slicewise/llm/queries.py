@@ -19,6 +19,7 @@ from slicewise.llm import (
     unigram,
     url_filter,
     warc,
+    whitening,
 )
 from slicewise.session import work_dir
 
@@ -124,3 +125,9 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, f"{folder}/archives", with_payload=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main components of each embedding, scaled to variance 1."""
+    return whitening.whiten_embeddings(_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation as long)"))
