@@ -13,6 +13,7 @@ import functools
 import re
 import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,63 +39,81 @@ _ROWS = 1_000
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 
 
+class _Chunks(dict):
+    """Token ids (as 32-bit integers) of chunks behind a space, or of chunks without one. A chunk
+    is encoded the first time it is asked for."""
+
+    def __init__(self, encoder: BpeEncoder, before: str):
+        super().__init__()
+        self.encoder, self.before, self.older = encoder, before, {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.older.get(chunk) or self.encoder.learn(self.before + chunk)
+        self[chunk] = found
+        return found
+
+    def forget(self) -> None:
+        """Keep only what has been asked for since the last time."""
+        if len(self) > REMEMBERED_CHUNKS:
+            self.older = dict(self)
+            self.clear()
+
+
 class BpeEncoder:
     """Token ids of whole texts, remembering chunks that were seen before.
 
     A byte-level BPE splits texts so that no token runs from another character into a space.
     Where every space has a character on one side at least, encoding chunk by chunk is therefore
     the same as encoding the whole text; other texts go to the tokenizer as a whole, and so do
-    texts that spell out an added token such as ``<|endoftext|>``, which gets its own id.
+    texts that spell out an added token such as ``<|endoftext|>``, which gets its own id. In the
+    same way a line feed between two other characters is a token by itself.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
         hidden = [b for b in range(256) if b not in shown]
         self.symbols = {b: 256 + i for i, b in enumerate(hidden)}
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.space = chr(self.symbols[32])
+        self.line_feed = self._library("\n")
+        self.spaced, self.bare = _Chunks(self, " "), _Chunks(self, "")
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
-        parts = text.split(" ")
-        if not all(parts[1:-1]) or _loose_space(text) or any(t in text for t in self.added):
+        first, *parts = text.split(" ")
+        if not all(parts[:-1]) or _loose_space(text) or any(t in text for t in self.added):
             return self._library(text)
-        chunks = [parts[0], *(" " + part for part in parts[1:])] if text else []
-        known = self.known
-        try:
-            return b"".join([known[chunk] for chunk in chunks])
-        except KeyError:
-            if len(known) > REMEMBERED_CHUNKS:
-                self.older, self.known = known, {}
-                known = self.known
-            return b"".join([known.get(chunk) or self._learn(chunk) for chunk in chunks])
-
-    def _learn(self, chunk: str) -> bytes:
+        self.spaced.forget()
+        self.bare.forget()
+        return (self.bare[first] if first else b"") + b"".join(map(self.spaced.__getitem__, parts))
+
+    def learn(self, chunk: str) -> bytes:
+        """Ids of a chunk, which may start with a space and holds no other."""
         word = chunk.rstrip(string.punctuation)
-        if chunk in self.older:
-            found = self.older[chunk]
-        elif word.removeprefix(" ").isalpha():
-            found = self._token_run(word) + (self._token_run(chunk[len(word):])
-                                             if len(word) < len(chunk) else b"")
-        else:
-            found = self._library(chunk)
-        self.known[chunk] = found
-        return found
+        if word.removeprefix(" ").isalpha():
+            if len(word) == len(chunk):
+                return self._token_run(word)
+            known = self.spaced[word[1:]] if word[0] == " " else self.bare[word]
+            return known + self.bare[chunk[len(word):]]
+        if chunk and not word:
+            return self._token_run(chunk)
+        start, *lines = chunk.split("\n")
+        if lines and start.strip() and all(lines) and len(chunk.split()) == len(lines) + 1:
+            return self.line_feed.join([self.learn(start), *map(self.bare.__getitem__, lines)])
+        return self._library(chunk)
 
     def _token_run(self, run: str) -> bytes:
         """Ids of letters or of punctuation, which the tokenizer does not split beforehand."""
-        found = self.known.get(run)
-        if found is None:
+        if run.isascii():
+            symbols = run.replace(" ", self.space)
+        else:
             symbols = run.encode().decode("latin-1").translate(self.symbols)
-            ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
-            found = self.known[run] = np.array(ids, np.uint32).tobytes()
-        return found
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def _library(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
