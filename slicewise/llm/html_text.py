@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -15,13 +16,16 @@ HIDDEN = frozenset("script style noscript template svg math iframe object embed
                    "head title select textarea button datalist map".split())
 #: Elements that hold what surrounds an article.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
-#: Words in a class, id or role that mark such elements.
+#: Words that mark such elements, as a whole class or role or together with ``NEUTRAL_WORDS``.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie "
     "cookies consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notices outbrain pagination popup promo promotion promoted related reply replies share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription taboola toolbar widget "
     "complementary contentinfo search respond recommended".split())
+NEUTRAL_WORDS = frozenset("area bar block box bottom button buttons container content inner item items "
+                          "left links list main outer page panel posts right section site top wrap "
+                          "wrapper".split())
 #: Those of them that mark what readers wrote.
 READER_WORDS = frozenset("comment comments disqus reply replies respond".split())
 #: Elements that end a run of text.
@@ -29,6 +33,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that lay out a page. Only these are judged by their class, role, links and points.
+CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main menu nav "
+                       "ol section table tbody td tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes if it is still open, up to the nearest element of the second set.
 _ENDS = {
@@ -40,30 +48,56 @@ _ENDS = {
     "td": (frozenset(["td", "th", "p"]), frozenset(["tr", "table"])),
     "th": (frozenset(["td", "th", "p"]), frozenset(["tr", "table"])),
 }
+# A quote opens a value only behind an equals sign.
+_ATTRIBUTES = r"(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+"
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?"
-    r"(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
-    re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b" + _ATTRIBUTES
+    + r">.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(" + _ATTRIBUTES
+    + r")>|<[!?/][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+_NAMES = re.compile(r"(?:^|\s)(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 
 
 class Element:
     """An element with its text runs (strings) and child elements in page order."""
 
     __slots__ = ("name", "parent", "parts", "furniture", "points", "readers", "size", "links",
-                 "articles", "titled")
+                 "articles", "titled", "headed", "classes")
 
-    def __init__(self, name: str, parent: Element | None, furniture: bool = False):
-        self.name, self.parent, self.furniture = name, parent, furniture
+    def __init__(self, name: str, parent: Element | None, furniture: bool = False,
+                 classes: tuple[str, ...] = ()):
+        self.name, self.parent, self.furniture, self.classes = name, parent, furniture, classes
         self.parts: list[str | Element] = []
         self.points = 0.0
-        self.readers = self.titled = False
+        self.readers = self.titled = self.headed = False
         self.size = self.links = self.articles = 0
 
 
+def _marks(classes: tuple[str, ...]) -> frozenset[str]:
+    """The words of classes that mark furniture. ``has-sidebar`` and ``social-history`` do not."""
+    found: set[str] = set()
+    for name in classes:
+        words = set(re.findall(r"[a-z]+", name))
+        if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | NEUTRAL_WORDS:
+            found |= words & FURNITURE_WORDS
+    return frozenset(found)
+
+
 def parse(html: str) -> Element:
-    """The tree of a page. Missing and stray end tags are accepted, as browsers do."""
+    """The tree of a page. Missing and stray end tags are accepted, as browsers do; a tag that the
+    page ends in is left out."""
+    last = html.rfind(">") + 1
+    html = html[:last] + _UNFINISHED.split(html[last:], maxsplit=1)[0]
     root = here = Element("html", None)
+    opened: Counter[str] = Counter()
+
+    def leave(element: Element) -> Element:
+        place = here
+        while place is not element.parent:
+            opened[place.name] -= 1
+            place = place.parent
+        return place
+
     for match in _TOKENS.finditer(html):
         text = match[5]
         if text is not None:
@@ -73,31 +107,35 @@ def parse(html: str) -> Element:
         if not name or name in ("html", "body"):
             continue
         if match[2]:
-            place = here
+            place = here if opened[name] else root
             while place.parent and place.name != name:
                 if place.name in ("article", "main", "td", "th") and name not in BLOCKS:
                     place = root
                     break
                 place = place.parent
             if place.parent:
-                here = place.parent
+                here = leave(place)
             continue
         ended, until = _ENDS.get(name, (frozenset(), frozenset()))
         place, found = here, None
-        while ended and place.parent and place.name not in until:
+        left = sum(opened[other] for other in ended)
+        while left and place.name not in until:
             if place.name in ended:
                 found = place
+                left -= 1
             place = place.parent
         if found:
-            here = found.parent
-        marks = {word for groups in _NAMES.findall(match[4])
-                 for word in re.split(r"[^a-z]+", "".join(groups).lower())}
+            here = leave(found)
+        classes = tuple("".join(group for groups in _NAMES.findall(match[4])
+                                for group in (*groups, " ")).lower().split())
+        marks = _marks(classes) if name in CONTAINERS else frozenset()
         child = Element(name, here, name in FURNITURE or name in HIDDEN
-                        or bool(marks & FURNITURE_WORDS) and name not in ("article", "main"))
+                        or bool(marks) and name not in ("article", "main"), classes)
         child.readers = bool(marks & READER_WORDS)
         here.parts.append(child)
         if name not in VOID and not match[4].endswith("/"):
             here = child
+            opened[name] += 1
     return root
 
 
@@ -144,7 +182,7 @@ def _add_up(elements: list[Element]) -> None:
         element.links = 0
         element.articles = int(element.name == "main"
                                or element.name == "article" and not element.readers)
-        element.titled = element.name == "h1"
+        element.titled, element.headed = element.name == "h1", element.name in HEADINGS
     for element in reversed(elements):
         if element.name == "a":
             element.links = element.size
@@ -155,6 +193,7 @@ def _add_up(elements: list[Element]) -> None:
             above.links += element.links
             above.articles += element.articles
             above.titled = above.titled or element.titled
+            above.headed = above.headed or element.headed
 
 
 def _uncover(root: Element) -> list[Element]:
@@ -220,12 +259,25 @@ def _blocks(element: Element) -> list[str]:
     return blocks
 
 
+def _belongs(part: Element, beside: Element, best: float) -> bool:
+    """Whether an element beside one that holds the article is part of the article too.
+
+    Text does, whatever its length, unless it is mostly links. A container must look like a section:
+    by its name, a heading, the same classes as its neighbour, or a fifth of the best points."""
+    if 2 * part.links > part.size:
+        return beside.name not in CONTAINERS or part.name in HEADINGS or part.name == "p"
+    if part.name == "header":
+        return part.titled and part.parent.name == "main"
+    return part.name not in CONTAINERS or part.name in ("article", "section", "table") or part.headed \
+        or part.name == beside.name and part.classes == beside.classes != () \
+        or part.points >= max(5.0, best / 5)
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the main text, joined by a blank line; empty if the page has no text.
 
-    In a page with an article these are the blocks of the best one and of its siblings that score
-    well. Other pages may spread their text over many sections: all count but page headers and
-    those that are mostly links.
+    The container with the most points, or the ``article`` around it, is the article. On the way
+    up from there to ``main`` or to the whole page, what looks like a part of it is kept too.
     """
     root = parse(html or "")
     doubtful = _uncover(root)
@@ -239,27 +291,18 @@ def main_text(html: str | None) -> str:
         path.append(path[-1].parent)
     for element in doubtful:
         element.furniture = element not in path
-    marked = best
-    while marked.parent and marked.name not in ("article", "main"):
-        marked = marked.parent
-    if marked.parent:
-        best = marked
-    else:
-        _add_up([e for e in containers if not e.furniture])
-        for above in path[1:]:
-            for part in above.parts:
-                if isinstance(part, Element) and part not in path and (
-                        part.name == "header" or 2 * part.links > part.size
-                        and not (above is best.parent and part.name in ("p", "h1"))):
-                    part.furniture = True
-        best = root
-    kept = [best]
-    if best.parent:
-        enough = max(5.0, best.points * 0.2)
-        kept = [p for p in best.parent.parts if p is best or isinstance(p, Element)
-                and not p.furniture and (p.points >= enough or p.name == best.name == "article"
-                                         or p.name in ("p", "h1") and best.name in BLOCKS)]
-    return "\n\n".join(block for element in kept for block in _blocks(element))
+    _add_up(list(_walk(root)))
+    marked = next((e for e in path if e.name in ("article", "main")), None)
+    place = marked or best
+    while place.parent and place.name != "main":
+        above = place.parent
+        for part in above.parts:
+            if isinstance(part, Element) and part is not place and not part.furniture:
+                part.furniture = not _belongs(part, place, best.points)
+        if marked:
+            above.parts = [part for part in above.parts if isinstance(part, Element)]
+        place = above
+    return "\n\n".join(_blocks(place))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
