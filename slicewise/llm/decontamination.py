@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 Q = 8
 #: Text bytes looked at together, and bytes of benchmark items broadcast at once.
 SLICE_BYTES, ITEM_BYTES = 1 << 20, 1 << 22
+#: Matches of q-grams counted at once; results do not depend on it.
+MOST_MATCHES = 2_000_000
 _FILTER_BITS = 22
 _FOLD = bytes(0x20 if c in b"\t\n\r\v\f" else c for c in bytes(range(256)).lower())
 _RESULT = "id long, item long, first long, last long, edits int"
@@ -28,10 +30,17 @@ class ItemIndex:
         self.sizes = np.array([len(t) for t in self.texts])
         self.budget = self.sizes * percent // 100
         grams = [qgrams(np.frombuffer(t, np.uint8), q) for t in self.texts]
-        order = np.argsort(codes := np.concatenate(grams), kind="stable")
-        self.codes = codes[order]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        codes = np.concatenate(grams)
+        item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
+        place = np.concatenate([np.arange(len(g)) for g in grams])
+        # Runs of one byte, such as the dashes of a blank to fill in, are kept as runs.
+        start, length = _runs(codes, q, item)
+        order = start[np.argsort(codes[start], kind="stable")]
+        self.run_codes, self.run_item, self.run_place = codes[order], item[order], place[order]
+        self.run_length = length[np.argsort(codes[start], kind="stable")]
+        order = np.argsort(codes, kind="stable")
+        order = order[~_one_byte(codes[order], q)]
+        self.codes, self.item, self.place = codes[order], item[order], place[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[_slot(self.codes)] = True
 
@@ -61,6 +70,41 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
 
+def _one_byte(codes: np.ndarray, q: int) -> np.ndarray:
+    """Whether a q-gram repeats a single byte."""
+    ones = np.uint64(sum(1 << 8 * i for i in range(q)))
+    return codes == (codes & np.uint64(255)) * ones
+
+
+def _runs(codes: np.ndarray, q: int, owner: np.ndarray | None = None
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of stretches of equal one-byte q-grams (of one owner)."""
+    new = np.diff(codes, prepend=codes[:1] + np.uint64(1)) != 0
+    if owner is not None:
+        new |= np.diff(owner, prepend=-1) != 0
+    start = np.flatnonzero(new)
+    length = np.diff(np.append(start, len(codes)))
+    same = _one_byte(codes[start], q)
+    return start[same], length[same]
+
+
+def _parts(sizes: np.ndarray) -> list[np.ndarray]:
+    """Places of ``sizes`` in parts that add up to about ``MOST_MATCHES``."""
+    part = np.cumsum(sizes) // MOST_MATCHES
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(part)) + 1) if len(sizes) else []
+
+
+def _matches(codes: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places where ``codes`` and the sorted ``known`` are equal, in parts of bounded size."""
+    low = np.searchsorted(known, codes, "left")
+    hits = np.searchsorted(known, codes, "right") - low
+    rows = np.flatnonzero(hits)
+    for part in _parts(hits[rows]):
+        some = rows[part]
+        n = hits[some]
+        yield np.repeat(some, n), np.repeat(low[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 def candidate_regions(text: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int]]:
     """Item number and diagonals (lowest and highest) of regions that may hold an item.
 
@@ -69,26 +113,48 @@ def candidate_regions(text: np.ndarray, index: ItemIndex) -> list[tuple[int, int
     of k + 1; two neighbouring bands together hold every such region.
     """
     codes = qgrams(text, index.q)
+    counted = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+
+    def count(item: np.ndarray, diagonal: np.ndarray, times: np.ndarray | None = None) -> None:
+        bands, which = np.unique(
+            item * (1 << 40) + (diagonal + index.sizes[item]) // (index.budget[item] + 1),
+            return_inverse=True)
+        counted.append((bands, np.bincount(which, times, len(bands)).astype(np.int64)))
+
     at = np.flatnonzero(index.maybe[_slot(codes)])
-    low = np.searchsorted(index.codes, codes[at], "left")
-    hits = np.searchsorted(index.codes, codes[at], "right") - low
-    at, low, hits = at[hits > 0], low[hits > 0], hits[hits > 0]
-    if not len(at):
+    for rows, entry in _matches(codes[at], index.codes):
+        count(index.item[entry], at[rows] - index.place[entry])
+    # Two runs of one byte share q-grams on every diagonal where they overlap.
+    start, length = _runs(codes, index.q)
+    for rows, entry in _matches(codes[start], index.run_codes):
+        for some in _parts(length[rows] + index.run_length[entry]):
+            row, other = rows[some], entry[some]
+            here, there = length[row], index.run_length[other]
+            sizes = here + there - 1
+            step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            shared = np.minimum(np.minimum(step + 1, np.repeat(sizes, sizes) - step),
+                                np.repeat(np.minimum(here, there), sizes))
+            first = start[row] - index.run_place[other] - there + 1
+            count(np.repeat(index.run_item[other], sizes), np.repeat(first, sizes) + step, shared)
+    bands, which = np.unique(np.concatenate([b for b, _ in counted]), return_inverse=True)
+    if not len(bands):
         return []
-    entry = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-    item = index.item[entry]
-    width = index.budget[item] + 1
-    diagonal = np.repeat(at, hits) - index.place[entry] + index.sizes[item]
-    bands, shared = np.unique(item * (1 << 40) + diagonal // width, return_counts=True)
+    shared = np.bincount(which, np.concatenate([c for _, c in counted]), len(bands)).astype(np.int64)
     following = np.zeros(len(bands), np.int64)
     adjacent = np.flatnonzero(np.diff(bands) == 1)
     following[adjacent] = shared[adjacent + 1]
     item, band = bands >> 40, bands & ((1 << 40) - 1)
     enough = index.sizes[item] - index.q + 1 - index.q * index.budget[item]
     found = np.flatnonzero(shared + following >= np.maximum(enough, 1))
-    item, width = item[found], index.budget[item[found]] + 1
-    lowest = band[found] * width - index.sizes[item]
-    return list(zip(item.tolist(), lowest.tolist(), (lowest + 2 * width - 1).tolist(), strict=True))
+    if not len(found):
+        return []
+    # Regions that follow each other are aligned as one.
+    heads = np.flatnonzero(np.diff(bands[found], prepend=-2) != 1)
+    tails = np.append(heads[1:], len(found)) - 1
+    item, width = item[found[heads]], index.budget[item[found[heads]]] + 1
+    lowest = band[found[heads]] * width - index.sizes[item]
+    highest = (band[found[tails]] + 2) * width - 1 - index.sizes[item]
+    return list(zip(item.tolist(), lowest.tolist(), highest.tolist(), strict=True))
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int
@@ -203,13 +269,12 @@ def _search_index(texts: list[tuple[int, bytes]], ends: np.ndarray, data: np.nda
     best: dict[tuple[int, int], tuple] = {}
     for item, low, high in candidate_regions(data, index):
         size, budget = int(index.sizes[item]), int(index.budget[item])
-        middle = min(max(0, (low + high + size) // 2), len(data) - 1)
-        for number in sorted({int(np.searchsorted(ends, min(max(0, at), len(data) - 1), "right"))
-                              for at in (low, middle, high + size)}):
+        first, last = np.searchsorted(ends, np.clip([low, high + size], 0, len(data) - 1), "right")
+        for number in range(int(first), int(last) + 1):
             begin = int(ends[number - 1]) if number else 0
             text = data[begin:int(ends[number]) - 1]
-            place = align(np.frombuffer(index.texts[item], np.uint8), text, low - begin,
-                          high - begin, budget)
+            place = align(np.frombuffer(index.texts[item], np.uint8), text, max(low - begin, -size),
+                          min(high - begin, len(text)), budget)
             if place and place < best.get((number, item), (budget + 1,)):
                 best[number, item] = place
     return [(texts[number][0], int(index.ids[item]), first, last, edits)

@@ -143,20 +143,21 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def _scan(text: bytes, machine: ahocorasick.Automaton) -> tuple:
     words = text.translate(_TO_WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, score = [], set(), set(), 0.0
+    starts, base, labels, score, tagged = [], set(), set(), 0.0, False
     for end, (phrase, length) in machine.iter(line):
         if phrase in NOTICES:
             starts.append(end - length)
             base.add(NOTICES[phrase])
             score = max(score, restriction(NOTICES[phrase]))
         elif phrase == _TAG:
-            for tag in _TAG_LINE.findall(text):
-                names, value = evaluate_expression(tag.decode("utf-8", "replace"))
-                labels.update(names)
-                score = max(score, value)
+            tagged = True
         else:
             labels.add(LICENSE_NAMES[phrase])
             score = max(score, restriction(LICENSE_NAMES[phrase]))
+    for tag in set(_TAG_LINE.findall(text)) if tagged else ():
+        names, value = evaluate_expression(tag.decode("utf-8", "replace"))
+        labels.update(names)
+        score = max(score, value)
     first, last = (line.count(" ", 0, min(starts)), line.count(" ", 0, max(starts))) \
         if starts else (None, None)
     return (len(words), len(starts), first, last, ",".join(sorted(base)),

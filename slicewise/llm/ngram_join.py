@@ -16,6 +16,8 @@ from slicewise.session import work_dir
 
 #: Buckets of the table of shingle frequencies. It fixes the size of what is broadcast (2 MB).
 FREQUENCY_BUCKETS = 1 << 18
+#: Copies from which equal sets are joined apart from the others.
+MANY_COPIES = 1_000
 #: 64-bit words of the parity sketch that bounds the difference of two sets from below.
 SKETCH_WORDS = 8
 
@@ -49,8 +51,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         F.col(text_col).cast("binary").alias("text"))
     order = spark.sparkContext.broadcast(_frequencies(texts, shingle_words))
     sets = texts.mapInArrow(_describe(shingle_words, percent, order), _SETS).checkpoint()
-    keys = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
-    same = sets.select("id", "n_shingles", "set_key").join(keys, "set_key", "left")
+    keys = sets.where("n_shingles > 0").groupBy("set_key") \
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    same = _with_first(sets.select("id", "n_shingles", "set_key"), keys)
     firsts = sets.join(keys.select(F.col("first_id").alias("id"), "set_key"), ["id", "set_key"]) \
         .dropDuplicates(["id", "set_key"])
     links = _links(texts, firsts, shingle_words, percent)
@@ -60,6 +63,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 F.coalesce("component", "first_id", "id").alias("component_id"))
 
 
+def _with_first(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """Adds ``first_id``, the smallest id with the same set; NULL for empty sets.
+
+    Keys of many copies are joined first. They are few, so Spark can send them to every task
+    instead of gathering all copies of one text in a single task.
+    """
+    some = sets.where("n_shingles > 0").join(
+        keys.where(F.col("copies") > MANY_COPIES).select("set_key", F.col("first_id").alias("of_many")),
+        "set_key", "left").checkpoint()
+    others = some.where("of_many is null").join(
+        keys.where(F.col("copies") <= MANY_COPIES).select("set_key", "first_id"), "set_key")
+    return others.select("id", "n_shingles", "first_id").union(
+        some.where("of_many is not null").select("id", "n_shingles", "of_many")).union(
+        sets.where("n_shingles = 0").select("id", "n_shingles", F.lit(None).cast("long")))
+
+
 def _frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """How many documents hold shingles of each hash bucket, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 MAGIC = "WARC/1.0\r\n"
 _END = "\r\n\r\n"
+#: The standard's name for records whose payload equals that of an earlier one.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _FIELD = re.compile(rb"(?m)^([A-Za-z0-9-]+):[ \t]*(.*?)\r?$")
 _LINKS = "file string, split long, bytes long, at long, leaves long"
 _RECORDS = "file string, at long, record_id string, uri string, record_type string, " \
@@ -25,7 +27,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
 
     Of rows with equal payloads of at least ``min_shared_bytes`` the one with the largest id is a
     ``response``; the others are ``revisit`` records that refer to it and carry no payload. All
-    other rows are responses. A NULL payload is empty; a NULL URI leaves its field out. Payloads
+    other rows are responses, and so are all that share the largest id. A NULL payload is empty; a NULL URI leaves its field out. Payloads
     shared by several rows are first listed in a table, ``shared``, so that Spark knows its size
     when it chooses how to join it.
     """
@@ -42,12 +44,16 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Length: "), F.col("size").cast("string"),
                     F.lit(_END))
     block = F.when(revisit, F.lit(b"")).otherwise(F.concat(http.cast("binary"), F.col("payload")))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                        "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
+        F.lit("\r\nWARC-Date: "), now,
         F.lit("\r\nWARC-Record-ID: <urn:record:"), F.coalesce("id", F.lit("")), F.lit(">"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), F.col("uri")), F.lit("")),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:record:"),
-                                 F.col("keeper").cast("string"), F.lit(">"))).otherwise(""),
+                                 F.col("keeper").cast("string"),
+                                 F.lit(">\r\nWARC-Profile: " + REVISIT_PROFILE))).otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nX-Payload-Length: "), F.col("size").cast("string"),
         F.lit("\r\nContent-Length: "), F.octet_length("block").cast("string"), F.lit(_END))

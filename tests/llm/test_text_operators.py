@@ -6,6 +6,7 @@ import math
 import os
 import random
 import struct
+import time
 import zlib
 
 import pytest
@@ -262,3 +263,57 @@ def test_suffixes_of_all_labelled_urls_count(spark):
     _, suffixes = train_url_model(labelled, max_urls=8)
     assert {r.suffix: (round(r.suffix_blocked, 9), round(r.suffix_seen, 9)) for r in suffixes.collect()} \
         == {f"h{i}.com": (0.8 if i % 2 else 0.2, round(math.log(4), 9)) for i in range(20)}
+
+
+def test_many_tags_and_long_runs_of_one_character_take_little_time(spark):
+    tags = "SPDX-License-Identifier: MIT OR GPL-3.0\n" * 25_000
+    texts = spark.createDataFrame([(1, tags), (2, "x" + "-" * 1_000_000)], "doc_id long, text string")
+    begin = time.monotonic()
+    row = scan_licenses(texts).where("doc_id = 1").first()
+    assert (row.labels, row.score) == ("gpl-3.0,mit", 0.1)
+    items = spark.createDataFrame([(7, "-" * 100), (8, "Name: " + "-" * 40 + " Date: " + "-" * 40)],
+                                  "item_id long, text string")
+    assert [tuple(r) for r in find_passages(texts, items).collect()] == [(2, 7, 1, 101, 0)]
+    assert time.monotonic() - begin < 60
+
+
+def test_blanks_to_fill_in_are_found(spark):
+    form = "Name: ---------------- Town: ------------- Signed: -----------------"
+    found = find_passages(
+        spark.createDataFrame([(1, f"{prose(1)} {form} {prose(2)}"), (2, "-" * 300),
+                               (3, form.replace("Town", "City"))], "doc_id long, text string"),
+        spark.createDataFrame([(5, form)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.edits) for r in found.collect()) == [(1, 0), (3, 4)]
+
+
+PAGE = ("<html><body><nav><a href='/'>Home</a></nav><main><article><h1>Title</h1>{}<p>One, two and more "
+        "words.</p></article>{}</main><footer>f</footer></body></html>")
+
+
+@pytest.mark.parametrize("inside, beside, text", [
+    ("<h2 id='related-work'>Related work</h2>", "", "Related work"),
+    ("<h2 id='data-sharing'>Sharing</h2>", "", "Sharing"),
+    ("<p id='notice'>Noticed</p>", "", "Noticed"),
+    ("<section id='social-history' class='social-history'><p>History</p></section>", "", "History"),
+    ("<p data-x=it's>Quoted</p>", "", "Quoted"),
+    ("<p title='a > b'>Larger</p>", "", "Larger"),
+    ("", "<section><h2>Notes</h2></section>", "Notes"),
+    ("<div class='related-links'><p>More</p></div>", "<div class='ad'>Buy</div>", None),
+])
+def test_names_do_not_make_text_furniture(inside, beside, text):
+    rest = ["One, two and more words."]
+    want = ["Title"] + ([text] if text and inside else []) + rest + ([text] if text and beside else [])
+    assert main_text(PAGE.format(inside, beside)).split("\n\n") == want
+
+
+def test_scores_choose_the_container_without_an_article():
+    long = "Many words, with commas, in a row. " * 20
+    page = f"<div><div class='text'><p>{long}</p><p>End.</p></div><div class='rail'><p>Buy now!</p></div></div>"
+    assert main_text(page) == f"{long.strip()}\n\nEnd."
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x=\"", "<b>", "<section>", "</b>", "<i><p></b>", "<!--"])
+def test_broken_pages_take_little_time(part):
+    begin = time.monotonic()
+    main_text("<p>x" + part * (600_000 // len(part)))
+    assert time.monotonic() - begin < 20
