@@ -57,8 +57,12 @@ STAGES = [
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*docs.columns)
+    """``docs`` without the rejected ids. These are written first: Spark then knows how many they
+    are, and moves whole texts only if they are too many to be sent to every task."""
+    spark = docs.sparkSession
+    folder = f"{work_dir(spark)}/rejected-{uuid.uuid4().hex}"
+    rejected.select("doc_id").distinct().write.parquet(folder)
+    return docs.join(spark.read.parquet(folder), "doc_id", "left_anti").select(*docs.columns)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
