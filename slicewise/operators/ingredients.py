@@ -71,6 +71,13 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
     return groups.select("order_id", "pizza_name", label.alias("label"))
 
 
+def _list_key(column: str) -> Column:
+    """The list to join by. Empty lists, which most lines have, get keys that no list has and that
+    differ from order to order, so they never meet in one task."""
+    nothing = F.array(F.lit(None).cast("int"), F.pmod("order_id", F.lit(1_000)).cast("int"))
+    return F.when(F.size(column) > 0, F.col(column)).otherwise(nothing)
+
+
 def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """A readable label per line: 'Name - Exclude A, B - Extra C', list order and repeats kept.
 
@@ -85,7 +92,9 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
         .groupBy("ids").agg(F.array_join(F.transform(F.array_sort(F.collect_list(entry)),
                                                      lambda e: e["topping_name"]), ", ")
                             .alias("names"))
-    labelled = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id") \
+    labelled = lines.select("order_id", "pizza_id", _list_key("exclusion_ids").alias("exclusion_ids"),
+                            _list_key("extra_ids").alias("extra_ids")) \
+        .join(names.select("pizza_id", "pizza_name"), "pizza_id") \
         .join(named.select(F.col("ids").alias("exclusion_ids"), F.col("names").alias("x")),
               "exclusion_ids", "left") \
         .join(named.select(F.col("ids").alias("extra_ids"), F.col("names").alias("a")),

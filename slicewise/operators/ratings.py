@@ -19,6 +19,7 @@ from slicewise.operators.facts import order_facts
 from slicewise.session import work_dir
 
 RATING_COLUMNS = ["rating_id", "customer_id", "order_id", "rating"]
+RATING_SCHEMA = "rating_id long, customer_id long, order_id long, rating int"
 
 
 def typed_stored_ratings(stored: DataFrame) -> DataFrame:
@@ -103,8 +104,8 @@ def _partition_window():
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def ratings_append(stored: DataFrame, batch: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The whole ratings table after appending the batch's accepted ratings.
+def new_ratings(stored: DataFrame, batch: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The batch's accepted ratings, numbered on from the largest stored id.
 
     ``stored`` is the typed stored table (see ``typed_stored_ratings``). The per-partition
     offsets table has one row per partition of the checkpointed new ratings, which bounds what
@@ -112,8 +113,7 @@ def ratings_append(stored: DataFrame, batch: DataFrame, deliveries: DataFrame) -
     """
     new = accepted_ratings(batch, stored, deliveries)
     start = stored.select(F.coalesce(F.max("rating_id"), F.lit(0)).cast("bigint")).scalar()
-    numbered = number_consecutively(new, "order_id", start)
-    return stored.select(*RATING_COLUMNS).unionByName(numbered.select(*RATING_COLUMNS))
+    return number_consecutively(new, "order_id", start).select(*RATING_COLUMNS)
 
 
 def rating_rejects(batch: DataFrame, stored: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -378,15 +378,11 @@ def pizza_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the rating batch and append the accepted ratings to the stored ratings table.
 
-    The store starts from the ``stored_ratings`` feed. Orders that already have a stored rating
-    are never accepted again, so running the job again with the same batch appends nothing.
+    The table starts as a copy of the ``stored_ratings`` feed; each batch is then written apart and
+    under its own name, so running the job again with the same batch appends nothing.
     """
-    i = Inputs(spark, data_dir)
-    store = store_for(spark, data_dir)
     work_dir(spark)
-    current = store.read("ratings") if store.exists("ratings") else i.stored_ratings
-    table = ratings.ratings_append(current, i.raw.customerratings, i.deliveries)
-    return store.replace("ratings", table)
+    return Inputs(spark, data_dir).append_ratings()
 
 
 def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

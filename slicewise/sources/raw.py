@@ -6,6 +6,8 @@ at the scan instead of silently changing a job's result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,6 +82,20 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(feed_files(data_dir, name))
 
 
+def feed_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the present content of a feed, from name, size and time of each of its files."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(feed_files(data_dir, name))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        files = fs.listFiles(status.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
 class RawFeeds:
     """The raw feeds of one folder, read lazily by name."""
 

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^(\d{12})-([0-9a-f]{32})$")
+# A version's folder, and behind a dot what it was made from, if that is known.
+_VERSION = re.compile(r"^(\d{12})-([0-9a-f]{32})(?:\.([0-9a-f]{40}))?$")
 
 
 class TableStore:
@@ -47,7 +48,7 @@ class TableStore:
 
     def current_version(self, name: str) -> str | None:
         versions = self._committed(name)
-        return versions[-1] if versions else None
+        return versions[-1].partition(".")[0] if versions else None
 
     def location(self, name: str) -> str:
         version = self.current_version(name)
@@ -62,15 +63,24 @@ class TableStore:
         """Write ``df`` as the new version of ``name`` and return a scan of what was stored."""
         return self.replace_counted(name, df)[0]
 
-    def replace_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
-        """Like ``replace``, also returning the number of rows written, observed during the write
-        itself rather than by scanning the table again."""
+    def replace_counted(self, name: str, df: DataFrame,
+                        source: str | None = None) -> tuple[DataFrame, int]:
+        """Like ``replace``, also returning the number of rows stored, observed during the write
+        itself rather than by scanning the table again.
+
+        ``source`` names what ``df`` is made from (see ``feed_version``). If the present version was
+        made from the same, it is kept as it is, so repeated runs do not pile up equal copies.
+        """
         versions = self._committed(name)
+        if source and versions and _VERSION.match(versions[-1]).group(3) == source:
+            table = self.read(name)
+            return table, table.count()
         sequence = int(_VERSION.match(versions[-1]).group(1)) + 1 if versions else 1
         version = f"{sequence:012d}-{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{version}"
         observed = Observation(f"rows-{version}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
             .parquet(target)
-        self._fs().create(self._path(name, "_commits", version)).close()
+        marker = f"{version}.{source}" if source else version
+        self._fs().create(self._path(name, "_commits", marker)).close()
         return self.spark.read.parquet(target), int(observed.get["rows"])

@@ -27,6 +27,27 @@ def test_reports_use_the_ratings_of_all_batches(spark, tmp_path):
         == {3: 1, 4: 1, 5: 1}
 
 
+def test_a_row_repeated_in_the_next_batch_is_rejected(spark, tmp_path):
+    tables = dict(SEED, customerratings=[("101", "1", 4)], stored_ratings=[(5, "101", "2", 3)])
+    folder = write_feeds(str(tmp_path), tables)
+    assert reports.ratings_append(spark, folder).count() == 2
+    write_feeds(folder, {"customerratings": [("101", "1", 4), ("102", "3", 5)]})
+    assert reports.ratings_append(spark, folder).count() == 3
+    rejects = [tuple(row) for row in reports.rating_rejects(spark, folder).collect()]
+    assert rejects == [("101", "1", 4, "already_rated")]
+
+
+def test_appending_writes_new_ratings_only(spark, tmp_path):
+    tables = dict(SEED, customerratings=[("101", "1", 4)], stored_ratings=[(5, "101", "2", 3)])
+    folder = write_feeds(str(tmp_path), tables)
+    before = set(reports.ratings_append(spark, folder).inputFiles())
+    assert set(reports.ratings_append(spark, folder).inputFiles()) == before
+    write_feeds(folder, {"customerratings": [("102", "3", 5)]})
+    after = reports.ratings_append(spark, folder)
+    assert before < set(after.inputFiles())
+    assert sorted((r.rating_id, r.order_id) for r in after.collect()) == [(5, 2), (6, 1), (7, 3)]
+
+
 def test_a_very_long_ride_has_a_speed(spark):
     trips = spark.createDataFrame([(1, 1, True, 3_000_000, 6.0)],
                                   "order_id long, runner_id long, delivered boolean, "
