@@ -13,18 +13,24 @@ from slicewise.operators import (
     arrivals,
     cleaning,
     couriers,
+    erasure,
     facts,
     forecasts,
+    habits,
     ingredients,
+    loyalty,
     orders,
+    payroll,
     pricing,
     ratings,
     shifts,
     summaries,
+    unusual,
 )
 
-__all__ = ["arrivals", "cleaning", "couriers", "duckdb_sql", "duckdb_sql_names", "facts",
-           "forecasts", "ingredients", "orders", "pricing", "ratings", "shifts", "summaries"]
+__all__ = ["arrivals", "cleaning", "couriers", "duckdb_sql", "duckdb_sql_names", "erasure", "facts",
+           "forecasts", "habits", "ingredients", "loyalty", "orders", "payroll", "pricing", "ratings", "shifts",
+           "summaries", "unusual"]
 
 _CLEANED_VIEWS = "cleaned_views.sql"
 

@@ -18,11 +18,13 @@ from slicewise.operators import (
     couriers,
     forecasts,
     ingredients,
+    loyalty,
     orders,
     pricing,
     ratings,
     shifts,
     summaries,
+    unusual,
 )
 from slicewise.plans.inputs import Inputs, release_dir, store_for
 from slicewise.session import work_dir
@@ -458,6 +460,16 @@ def extra_topping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.extra_topping_pairs(i.lines, i.toppings)
 
 
+def reorder_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take to order again, with those who have not returned yet counted in."""
+    return loyalty.reorder_time_curve(Inputs(spark, data_dir).lines)
+
+
+def unusual_hours(spark: SparkSession, data_dir: str, weeks: int = 12, times: float = 6) -> DataFrame:
+    """Orders per hour beside the usual number for that weekday and hour."""
+    return unusual.unusual_hours(Inputs(spark, data_dir).lines, weeks, times)
+
+
 def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines were received after those of later-placed orders, with the delay."""
     i = Inputs(spark, data_dir)

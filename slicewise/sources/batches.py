@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,12 +29,17 @@ class BatchedTable:
         """Whether the batch has been added and had rows."""
         return self._exists(f"{self.root}/batch={batch}")
 
-    def add(self, batch: str, rows: DataFrame) -> None:
-        """Write the rows of a batch, in place of what an earlier attempt wrote for it."""
-        rows.withColumn("batch", F.lit(batch)).write.partitionBy("batch").mode("overwrite") \
+    def add(self, batch: str | Column, rows: DataFrame) -> None:
+        """Write the rows of a batch, in place of what an earlier attempt wrote for it. A column
+        deals the rows to several batches."""
+        name = F.lit(batch) if isinstance(batch, str) else batch
+        rows.withColumn("batch", name).write.partitionBy("batch").mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").parquet(self.root)
 
+    def scan(self) -> DataFrame:
+        """All rows with the name of their ``batch``."""
+        return self.spark.read.schema(f"{self.schema}, batch string").parquet(self.root)
+
     def read(self, without: str | None = None) -> DataFrame:
         """All rows, or all but those of one batch."""
-        table = self.spark.read.schema(f"{self.schema}, batch string").parquet(self.root)
-        return (table.where(F.col("batch") != without) if without else table).drop("batch")
+        return (self.scan().where(F.col("batch") != without) if without else self.scan()).drop("batch")

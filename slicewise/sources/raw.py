@@ -60,10 +60,22 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("order_id", T.LongType()),
         T.StructField("received_at", T.TimestampNTZType()),
     ]),
+    "trip_receipts": T.StructType([
+        T.StructField("receipt_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]),
+    "erasure_requests": T.StructType([
+        T.StructField("request_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+    ]),
 }
 
-# Feeds kept as stored tables; receipts only describe how the line feed arrived.
-RAW_TABLES = tuple(name for name in RAW_SCHEMAS if name != "line_receipts")
+# Feeds kept as stored tables. Receipts only describe how other feeds arrived, and requests for
+# erasure name people.
+RAW_TABLES = tuple(name for name in RAW_SCHEMAS
+                   if name not in ("line_receipts", "trip_receipts", "erasure_requests"))
 
 
 def raw_path(data_dir: str, name: str) -> str:
@@ -82,18 +94,27 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(feed_files(data_dir, name))
 
 
-def feed_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A name for the present content of a feed, from name, size and time of each of its files."""
+def feed_parts(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The files (or folders of files) of a feed, and a name for the present content of each, from
+    the names, sizes and times of its files."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(feed_files(data_dir, name))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
+    parts = {}
     for status in fs.globStatus(pattern) or []:
+        found = []
         files = fs.listFiles(status.getPath(), True)
         while files.hasNext():
             file = files.next()
             found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+        parts[status.getPath().toString()] = hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+    return parts
+
+
+def feed_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name for the present content of one or more feeds."""
+    parts = [sorted(feed_parts(spark, data_dir, name).items()) for name in names]
+    return hashlib.sha1(repr(parts).encode()).hexdigest()
 
 
 class RawFeeds:

@@ -190,6 +190,48 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("revenue").cast("bigint").alias("revenue"))
 
 
+_ORDER_TIMES = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("placed_at", T.TimestampNTZType()),
+    T.StructField("reported_at", T.TimestampNTZType()),
+    T.StructField("latest", T.TimestampNTZType()),
+])
+
+
+def _order_times(events: DataFrame) -> DataFrame:
+    """Per order, when it was placed and first reported, and the latest time heard of."""
+    return events.groupBy("order_id").agg(
+        F.min("placed_at").alias("placed_at"), F.min("reported_at").alias("reported_at"),
+        F.max("latest").alias("latest"))
+
+
+def stream_overdue_orders(spark: SparkSession, data_dir: str, wait_min: int = 60) -> DataFrame:
+    """Orders without a reported trip ``wait_min`` minutes after they were placed.
+
+    Lines and trip receipts arrive as two streams, in any order and days apart. Each micro-batch
+    logs what it says of an order's times, and the view judges every order that is due by the latest
+    time heard of. So an order is listed as soon as it is due, its ``reported_at`` is filled in when
+    its trip is reported late, and it disappears if a timely receipt turns up.
+    """
+    root = stream_root(spark, data_dir, "overdue_orders")
+    log = BatchLog(spark, f"{root}/log")
+    none = F.lit(None).cast("timestamp_ntz")
+    lines = feed_stream(spark, data_dir, "customer_orders").select(
+        "order_id", F.col("order_time").alias("placed_at"), none.alias("reported_at"),
+        F.col("order_time").alias("latest"))
+    receipts = feed_stream(spark, data_dir, "trip_receipts").select(
+        "order_id", none.alias("placed_at"), F.col("received_at").alias("reported_at"),
+        F.col("received_at").alias("latest"))
+    _run(lines.union(receipts).writeStream.foreachBatch(log.sink(_order_times)), f"{root}/_checkpoint")
+    log.compact(_ORDER_TIMES, _order_times, COMPACT_AFTER_BATCHES)
+    orders = _order_times(log.read(_ORDER_TIMES))
+    now = log.read(_ORDER_TIMES).agg(F.max("latest").alias("now"))
+    due = F.col("placed_at") + F.expr(f"interval {int(wait_min)} minutes")
+    return orders.join(F.broadcast(now)).where((due <= F.col("now")) & (
+        F.col("reported_at").isNull() | (F.col("reported_at") > due))) \
+        .select("order_id", "placed_at", "reported_at")
+
+
 _CANDIDATES = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("customer_id", T.LongType()),

@@ -102,3 +102,25 @@ def test_many_small_batches_give_the_batch_result(spark, tmp_path, monkeypatch):
     assert _rows(jobs.stream_runner_status_counts(spark, folder)) == \
         _rows(reports.runner_order_counts(spark, batch_dir))
     assert len(_rows(jobs.stream_clean_lines(spark, folder))) == len(lines)
+
+
+def test_overdue_orders_are_listed_once_due_and_completed_later(spark, tmp_path):
+    def at(text):
+        return dt.datetime.fromisoformat(f"2021-01-01 {text}")
+
+    def line(order, time):
+        return (order, 1, 1, None, None, at(time))
+
+    def overdue():
+        return sorted((r.order_id, r.reported_at) for r in jobs.stream_overdue_orders(spark, folder).collect())
+
+    folder = write_feeds(str(tmp_path), {
+        "customer_orders": [line(1, "18:00:00"), line(2, "18:00:00"), line(3, "18:59:00")],
+        "trip_receipts": [(1, 1, at("19:00:00")), (2, 9, at("18:10:00"))]})
+    assert overdue() == overdue() == [(2, None)]
+    write_feeds(folder, {"trip_receipts": [(3, 2, at("19:00:01")), (4, 2, at("19:30:00"))],
+                         "customer_orders": [line(3, "18:59:00"), line(4, "20:00:00")]}, suffix="-0002")
+    assert overdue() == [(2, at("19:00:01")), (3, None)]
+    # A receipt in time, received by the feed late, clears the order.
+    write_feeds(folder, {"trip_receipts": [(5, 3, at("19:20:00"))]}, suffix="-0003")
+    assert overdue() == [(2, at("19:00:01"))]
