@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Frequent words of the languages the rules know.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for",            # English
-    "der", "die", "und", "den", "von", "zu", "das", "mit",          # German
-    "de", "la", "le", "et", "les", "des", "que", "un",              # French
-    "el", "y", "los", "se", "del", "las", "por", "con",             # Spanish
-)
+from slicewise.session import work_dir
+
+#: Number of most frequent words of a language that its texts are compared by.
+COMMON_WORDS = 32
 #: Classes of characters, as the pattern of what does not belong to each.
 CHARACTER_CLASSES = {"upper": "[^\\p{Lu}]+", "digit": "[^0-9]+", "point": "[^.,;:!?'\"()-]+",
                      "symbol": "[^#*$%&|<>]+"}
 #: Distances (0 to 1) above which a text is rejected, and the sizes from which they are judged.
 MAX_CLASS_DISTANCE, MIN_CLASS_CHARS = 0.25, 100
-MAX_WORD_DISTANCE, MIN_COMMON_WORDS = 0.35, 60
+MAX_WORD_DISTANCE, MIN_COMMON_WORDS = 0.4, 60
 
 _SPACE = "[\\x20\\x09-\\x0D]+"
 
@@ -29,33 +28,53 @@ def _windows(codes: Column, size: int = 5) -> Column:
         F.slice(shifted, 1, F.size(codes) - size + 1), lambda window: F.xxhash64(window)))
 
 
-def _uses(word: str) -> Column:
+def _uses(word: Column) -> Column:
     """How often a word stands in ``known``, where every word has a space on each side."""
-    left = F.octet_length(F.replace("known", F.lit(f" {word} "), F.lit("")))
-    return ((F.octet_length("known") - left) / (len(word) + 2)).cast("int")
-
-
-def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang") -> DataFrame:
+    left = F.octet_length(F.replace(F.col("known"), F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")))
+    return ((F.octet_length("known") - left) / (F.octet_length(word) + 2)).cast("int")
+
+
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                 size: int = COMMON_WORDS) -> DataFrame:
+    """Per language (``of``; NULL is one too) its most frequent words over all texts, as the array
+    ``frequent``. Of equally frequent words the alphabetically first are taken; a language with
+    fewer words has them all."""
+    counts = docs.select(F.col(lang_col).cast("string").alias("of"),
+                         F.explode(F.split(text_col, _SPACE)).alias("word")) \
+        .where("word <> ''").groupBy("of", "word").agg(F.count("*").alias("uses"))
+    order = Window.partitionBy("of").orderBy(F.desc("uses"), "word")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size) \
+        .groupBy("of").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+                           .alias("frequent"))
+
+
+def text_measures(docs: DataFrame, frequent: DataFrame, id_col: str = "doc_id",
+                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per input row: ``id``, ``lang``, the counts that the rules use, and the histograms
-    ``classes`` (characters per class) and ``common`` (uses of each common word, then others)."""
+    ``classes`` (characters per class) and ``common`` (uses of each word that ``frequent`` lists for
+    the language, then of all others)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                       text.alias("text"), F.array_remove(F.split(text, _SPACE), "").alias("words"))
+                       text.alias("text")) \
+        .join(frequent, F.col("lang").eqNullSafe(F.col("of")), "left") \
+        .select("id", "lang", "text", F.coalesce("frequent", F.array().cast("array<string>"))
+                .alias("frequent"), F.array_remove(F.split("text", _SPACE), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     joined = F.array_join("words", "")
     classes = [F.char_length(F.regexp_replace("joined", other, ""))
                for other in CHARACTER_CLASSES.values()]
     first = base.select(
-        "id", "lang", "words", F.transform("words", lambda word: F.xxhash64(word)).alias("codes"), joined.alias("joined"), lines.alias("lines"),
+        "id", "lang", "frequent", "words",
+        F.transform("words", lambda word: F.xxhash64(word)).alias("codes"),
+        joined.alias("joined"), lines.alias("lines"),
         F.concat(F.lit(" "), F.array_join(F.filter(
-            "words", lambda word: word.isin(*COMMON_WORDS)), "  "), F.lit(" ")).alias("known"))
+            "words", lambda word: F.array_contains("frequent", word)), "  "), F.lit(" ")).alias("known"))
     second = first.select(
         "id", "lang", F.size("words").cast("long").alias("n_words"),
         F.char_length("joined").cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _windows(F.col("codes")).alias("windows"), F.array(*classes).alias("classes"),
-        F.array(*map(_uses, COMMON_WORDS)).alias("common"))
+        F.transform("frequent", _uses).alias("common"))
     # Only texts with a repeated window need its places: sort windows, keep those equal to a
     # neighbour, and add up the words that each next place newly covers.
     placed = F.sort_array(F.transform("windows", lambda code, i: F.struct(
@@ -104,8 +123,14 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A text is compared with the mean histograms of all texts of its language (NULL is one too):
     characters by class if it has ``MIN_CLASS_CHARS``, common words if it has
     ``MIN_COMMON_WORDS``. Too large a distance rejects it. A NULL text has no words.
+
+    The common words of each language are learned from its texts first. Their table is stored, so
+    that Spark knows its size when it chooses how to join it.
     """
-    measured = text_measures(docs, id_col, text_col, lang_col).checkpoint()
+    spark = docs.sparkSession
+    folder = f"{work_dir(spark)}/common-words-{uuid.uuid4().hex}"
+    common_words(docs, text_col, lang_col).write.parquet(folder)
+    measured = text_measures(docs, spark.read.parquet(folder), id_col, text_col, lang_col).checkpoint()
     shares = measured.withColumns({"class_shares": _shares(F.col("classes")),
                                    "word_shares": _shares(F.col("common"))})
 
@@ -115,7 +140,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     language = shares.groupBy("lang").agg(
         mean("class_shares", len(CHARACTER_CLASSES) + 1).alias("lang_classes"),
-        mean("word_shares", len(COMMON_WORDS) + 1).alias("lang_words")) \
+        mean("word_shares", COMMON_WORDS + 1).alias("lang_words")) \
         .withColumnRenamed("lang", "of")
     judged = shares.join(language, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
