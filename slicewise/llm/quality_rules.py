@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.session import work_dir
 
 #: Number of most frequent words of a language that its texts are compared by.
 COMMON_WORDS = 32
+#: Words per language that are counted at a time while looking for the most frequent ones.
+TRACKED_WORDS = 20_000
 #: Classes of characters, as the pattern of what does not belong to each.
 CHARACTER_CLASSES = {"upper": "[^\\p{Lu}]+", "digit": "[^0-9]+", "point": "[^.,;:!?'\"()-]+",
                      "symbol": "[^#*$%&|<>]+"}
@@ -38,14 +40,18 @@ def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                  size: int = COMMON_WORDS) -> DataFrame:
     """Per language (``of``; NULL is one too) its most frequent words over all texts, as the array
     ``frequent``. Of equally frequent words the alphabetically first are taken; a language with
-    fewer words has them all."""
-    counts = docs.select(F.col(lang_col).cast("string").alias("of"),
-                         F.explode(F.split(text_col, _SPACE)).alias("word")) \
-        .where("word <> ''").groupBy("of", "word").agg(F.count("*").alias("uses"))
-    order = Window.partitionBy("of").orderBy(F.desc("uses"), "word")
-    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size) \
-        .groupBy("of").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-                           .alias("frequent"))
+    fewer words has them all.
+
+    A sketch of ``TRACKED_WORDS`` words per language counts them, so that the many rare words are
+    never shuffled. Its counts are exact up to about 0.01 % of all words, far below the share of a
+    common word.
+    """
+    words = docs.select(F.col(lang_col).cast("string").alias("of"),
+                        F.explode(F.split(text_col, _SPACE)).alias("word")).where("word <> ''")
+    top = words.groupBy("of").agg(
+        F.expr(f"approx_top_k(word, {2 * size}, {TRACKED_WORDS})").alias("top"))
+    order = F.sort_array(F.transform("top", lambda found: F.struct((-found["count"]).alias("order"), found["item"].alias("item"))))
+    return top.select("of", F.slice(order, 1, size)["item"].alias("frequent"))
 
 
 def text_measures(docs: DataFrame, frequent: DataFrame, id_col: str = "doc_id",
