@@ -106,9 +106,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``pieces`` and the ``text`` decoded from them, per document."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = unigram.encode(docs, model)
-    return unigram.decode(encoded, model, keep_pieces=True).select(
+    return unigram.encode_and_decode(docs, _tokenizer("piece_bpe_32k.model")).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "text")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ _CHUNK = re.compile(r" ( *[^ ]*)")
 #: depend on it.
 REMEMBERED_CHUNKS = 200_000
 
+_Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def build_trie(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A double-array trie: arrays ``base``, ``check`` and ``value``.
@@ -205,16 +207,10 @@ def _worker_encoder(serialized: bytes) -> ChunkEncoder:
     return ChunkEncoder(PieceModel(serialized))
 
 
-def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """The id and ``pieces``, the ids of the best segmentation of each whole text, per input row.
-
-    A NULL or empty text has no pieces. White space, unknown characters and a literal marker
-    character survive: they are kept as bytes, so ``decode`` gives back every text exactly.
-    """
-    spark = docs.sparkSession
+def _encoder(docs: DataFrame, model_path: str) -> _Run:
+    """Turns batches of ids and texts into ids and pieces."""
     with open(model_path, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(model.value)
@@ -226,19 +222,14 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
                     pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "pieces"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .mapInArrow(run, "id long, pieces array<int>").withColumnRenamed("id", id_col)
+    return run
 
 
-def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
-           pieces_col: str = "pieces", keep_pieces: bool = False) -> DataFrame:
-    """The id, ``text`` and on request the ``pieces`` of rows that ``encode`` made. NULL or empty
-    pieces give an empty text; bytes that form no character become U+FFFD."""
-    spark = encoded.sparkSession
+def _decoder(encoded: DataFrame, model_path: str, keep_pieces: bool) -> _Run:
+    """Turns batches of ids and pieces into ids and texts, on request with the pieces."""
     with open(model_path, "rb") as file:
-        pieces = spark.sparkContext.broadcast(piece_bytes(file.read()))
+        pieces = encoded.sparkSession.sparkContext.broadcast(piece_bytes(file.read()))
     names = ["id"] + ["pieces"] * keep_pieces + ["text"]
-    schema = "id long, " + "pieces array<int>, " * keep_pieces + "text string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = pieces.value.__getitem__
@@ -249,8 +240,38 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:1 + keep_pieces], pa.array(texts, pa.string())], names)
 
+    return run
+
+
+def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
+           text_col: str = "text") -> DataFrame:
+    """The id and ``pieces``, the ids of the best segmentation of each whole text, per input row.
+
+    A NULL or empty text has no pieces. White space, unknown characters and a literal marker
+    character survive: they are kept as bytes, so ``decode`` gives back every text exactly.
+    """
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
+        .mapInArrow(_encoder(docs, model_path), "id long, pieces array<int>") \
+        .withColumnRenamed("id", id_col)
+
+
+def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
+           pieces_col: str = "pieces", keep_pieces: bool = False) -> DataFrame:
+    """The id, ``text`` and on request the ``pieces`` of rows that ``encode`` made. NULL or empty
+    pieces give an empty text; bytes that form no character become U+FFFD."""
+    schema = "id long, " + "pieces array<int>, " * keep_pieces + "text string"
     return encoded.select(F.col(id_col).cast("long").alias("id"), F.col(pieces_col).alias("pieces")) \
-        .mapInArrow(run, schema).withColumnRenamed("id", id_col)
+        .mapInArrow(_decoder(encoded, model_path, keep_pieces), schema).withColumnRenamed("id", id_col)
+
+
+def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The id, ``pieces`` and the ``text`` decoded from them: ``encode`` and ``decode`` in one pass.
+    Each task then needs one Python worker instead of two, which halves the memory for models."""
+    encoding, decoding = _encoder(docs, model_path), _decoder(docs, model_path, keep_pieces=True)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
+        .mapInArrow(lambda batches: decoding(encoding(batches)),
+                    "id long, pieces array<int>, text string").withColumnRenamed("id", id_col)
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:

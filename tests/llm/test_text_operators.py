@@ -19,7 +19,7 @@ from slicewise.llm.ngram_join import near_duplicate_groups
 from slicewise.llm.passage_classifier import score_quality, train_quality_model
 from slicewise.llm.quality_rules import judge_quality
 from slicewise.llm.token_files import read_token_files, write_token_files
-from slicewise.llm.unigram import decode, encode
+from slicewise.llm.unigram import decode, encode, encode_and_decode
 from slicewise.llm.url_filter import filter_urls, train_url_model
 from slicewise.llm.warc import MAGIC, read_archives, write_archives
 
@@ -163,6 +163,11 @@ def test_pieces_give_texts_back(docs, empty):
     got = sorted((r.doc_id, r.text) for r in decode(encode(docs, path), path).collect())
     assert got == sorted((r.doc_id, r.text or "") for r in docs.collect())
     assert encode(empty, path).count() == 0
+    both = encode_and_decode(docs, path)
+    assert sorted((r.doc_id, r.text) for r in both.collect()) == got
+    assert sorted((r.doc_id, r.pieces) for r in both.collect()) == sorted(
+        (r.doc_id, r.pieces) for r in encode(docs, path).collect())
+    assert encode_and_decode(empty, path).count() == 0
 
 
 def test_main_text(spark):
