@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.time import microsecond_index
+from slicewise.operators.facts import dealt_by_order
 
 
 def late_order_arrivals(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -38,39 +39,40 @@ def late_order_arrivals(lines: DataFrame, receipts: DataFrame) -> DataFrame:
             .alias("behind_s"))
 
 
-def with_arrival(lines: DataFrame, receipts: DataFrame, since: str | dt.datetime) -> DataFrame:
-    """Day, order and ``is_new`` of each line that has a time: whether its order was received at
-    or after ``since``. Where no receipt tells, the time of ordering decides."""
-    since = dt.datetime.fromisoformat(since) if isinstance(since, str) else since
-    received = receipts.groupBy("order_id").agg(F.min("received_at").alias("received_at"))
-    arrived = F.coalesce("received_at", "order_time")
-    return lines.where("order_time is not null").select("order_id", "order_time") \
-        .join(received, "order_id", "left") \
-        .select("order_id", F.to_date("order_time").alias("day"),
-                (arrived >= F.lit(since).cast("timestamp_ntz")).alias("is_new"))
-
-
-def daily_volume(arrivals: DataFrame) -> DataFrame:
-    """Pizzas and distinct orders per day."""
-    return _pizzas_per_order(arrivals).groupBy("day").agg(
-        F.sum("pizzas").alias("pizzas"), F.count("order_id").alias("orders"))
-
-
-def _pizzas_per_order(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("day", "order_id").agg(F.count("*").alias("pizzas"))
-
-
-def volume_changes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def order_volumes(lines: DataFrame, receipts: DataFrame, since: str | dt.datetime) -> DataFrame:
+    """Per day and order, the ``older`` and the ``new`` pizzas: those of orders received at or after
+    ``since``. Where no receipt tells, the time of ordering decides, line by line.
+    """
+    since = F.lit(dt.datetime.fromisoformat(since) if isinstance(since, str) else since) \
+        .cast("timestamp_ntz")
+    placed, receipts = dealt_by_order(
+        lines.where("order_time is not null").select(
+            "order_id", F.to_date("order_time").alias("day"),
+            (F.col("order_time") >= since).alias("placed_new")), receipts)
+    received = receipts.groupBy("order_id").agg(
+        (F.min("received_at") >= since).alias("received_new"))
+    pizzas = placed.groupBy("day", "order_id").agg(
+        F.count("*").alias("pizzas"), F.count_if("placed_new").alias("placed_new"))
+    new = F.when(F.col("received_new"), F.col("pizzas")).when(~F.col("received_new"), F.lit(0)) \
+        .otherwise(F.col("placed_new"))
+    return pizzas.join(received, "order_id", "left") \
+        .select("day", "order_id", (F.col("pizzas") - new).alias("older"), new.alias("new"))
+
+
+def daily_volume(volumes: DataFrame) -> DataFrame:
+    """Pizzas and distinct orders per day over the older lines."""
+    return volumes.where("older > 0").groupBy("day").agg(
+        F.sum("older").alias("pizzas"), F.count("order_id").alias("orders"))
+
+
+def volume_changes(volumes: DataFrame, stored: DataFrame) -> DataFrame:
     """Each day with new lines: its stored figures, and the same with the new lines added.
 
     An order that has older lines on that day is already among the stored orders.
     """
-    new = _pizzas_per_order(arrivals.where("is_new"))
-    older = arrivals.where("not is_new").select("day", "order_id").distinct() \
-        .withColumn("known", F.lit(True))
-    added = new.join(older, ["day", "order_id"], "left").groupBy("day").agg(
-        F.sum("pizzas").alias("new_pizzas"),
-        F.count_if(F.expr("order_id is not null and known is null")).alias("new_orders"))
+    added = volumes.where("new > 0").groupBy("day").agg(
+        F.sum("new").alias("new_pizzas"),
+        F.count_if(F.expr("order_id is not null and older = 0")).alias("new_orders"))
     before = {c: F.coalesce(c, F.lit(0)) for c in ("pizzas", "orders")}
     return added.join(stored, "day", "left").select(
         "day", before["pizzas"].alias("pizzas_before"),

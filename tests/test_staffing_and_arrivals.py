@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from seed import SEED, write_feeds
-from slicewise.operators import arrivals, shifts
+from slicewise.operators import arrivals, facts, shifts
 from slicewise.plans import reports
 from slicewise.plans.inputs import store_for
 
@@ -82,6 +82,20 @@ def test_loading_the_same_lines_again_changes_nothing(spark, seed_dir):
     assert load() == (changes, stored)
 
 
+def test_a_volume_load_takes_more_tasks_for_more_orders(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 2)
+    lines = spark.createDataFrame(
+        [(1, at("01 10:00")), (1, at("01 12:00")), (1, at("02 09:00")), (2, at("01 10:00")),
+         (3, at("01 12:00")), (4, None)], "order_id long, order_time timestamp_ntz")
+    receipts = spark.createDataFrame(
+        [(2, at("03 00:00")), (3, at("01 10:30")), (1, None)], "order_id long, received_at timestamp_ntz")
+    volumes = arrivals.order_volumes(lines, receipts, "2021-03-01 11:00:00")
+    day = [dt.date(2021, 3, 1), dt.date(2021, 3, 2)]
+    assert rows(volumes) == [(day[0], 1, 1, 1), (day[0], 2, 0, 1), (day[0], 3, 1, 0), (day[1], 1, 0, 1)]
+    parts = [t.rdd.getNumPartitions() for t in facts.dealt_by_order(lines, receipts)]
+    assert parts == [5, 5]
+
+
 def test_extra_topping_pairs(spark, seed_dir):
     # Four lines have extras: 1; 1; 1 and 5; 1 and 4.
     assert rows(reports.extra_topping_pairs(spark, seed_dir)) == [(1, 4, 1, 1.0), (1, 5, 1, 1.0)]
