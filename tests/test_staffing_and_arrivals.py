@@ -116,6 +116,14 @@ def test_delivery_times_without_earlier_orders_are_unknown(spark, seed_dir):
     assert len(found) == 8
 
 
+def test_delivery_times_are_worked_out_once_for_training(spark, seed_dir):
+    found = reports.delivery_eta(spark, seed_dir, "2020-01-08")
+    stored = store_for(spark, seed_dir).read("delivery_times")
+    assert stored.count() == 8
+    assert rows(found.select("order_id", "actual_min")) == \
+        rows(stored.where("placed >= '2020-01-08'").select("order_id", "actual_min"))
+
+
 def test_delivery_times_are_learned_from_earlier_orders(spark, small_dir):
     found = reports.delivery_eta(spark, small_dir).toPandas()
     middle = found.actual_min.median()
