@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections.abc import Callable, Iterator
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 
 _MARKER = "▁"
 _CHUNK = re.compile(r" ( *[^ ]*)")
-#: Distinct chunks remembered per worker before those not in use are forgotten; results do not
+#: Distinct chunks remembered per task before those not in use are forgotten; results do not
 #: depend on it.
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 100_000
 
 _Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -189,8 +188,8 @@ class ChunkEncoder:
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {chunk: self.known[chunk] for chunk in used.intersection(self.known)}
         new = list(used.difference(self.known))
-        for low in range(0, len(new), 20_000):
-            some = new[low:low + 20_000]
+        for low in range(0, len(new), 5_000):
+            some = new[low:low + 5_000]
             found = self.model.best_pieces([b" " + chunk.encode() for chunk in some])
             self.known.update(zip(some, found, strict=True))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in parts]
@@ -201,19 +200,17 @@ class ChunkEncoder:
         return _CHUNK.findall(" " + text) if "  " in text or text[0] == " " else text.split(" ")
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(serialized: bytes) -> ChunkEncoder:
-    """The encoder of a model. Later tasks of the same Python worker go on with its memory."""
-    return ChunkEncoder(PieceModel(serialized))
-
-
 def _encoder(docs: DataFrame, model_path: str) -> _Run:
-    """Turns batches of ids and texts into ids and pieces."""
+    """Turns batches of ids and texts into ids and pieces.
+
+    The model is prepared once and sent to the tasks. Each task forgets its chunks when it ends:
+    Spark keeps Python workers for later jobs, which need the memory themselves.
+    """
     with open(model_path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+        model = docs.sparkSession.sparkContext.broadcast(PieceModel(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(model.value)
+        encoder = ChunkEncoder(model.value)
         for batch in batches:
             for part in _slices(batch):
                 found = encoder.encode(part.column(1).to_pylist())

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Distinct words remembered per worker before the memory is emptied; results do not depend on it.
-REMEMBERED_WORDS = 400_000
+#: Distinct words remembered per task before the memory is emptied; results do not depend on it.
+REMEMBERED_WORDS = 100_000
 
 _STEPS = np.random.default_rng(20_240_607).integers(1, 2**63, 64, dtype=np.uint64) * 2 + 1
 

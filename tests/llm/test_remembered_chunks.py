@@ -1,8 +1,10 @@
 """Encoders give the same ids however few chunks they may remember. The texts are made up."""
 
+import gc
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from slicewise.llm import token_files, unigram
@@ -30,6 +32,15 @@ def test_pieces(texts, monkeypatch):
     assert [ids for t in texts + texts for ids in encoder.encode([t])] == whole + whole
 
 
+def test_pieces_leave_no_encoder_in_the_worker(spark, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    run = unigram._encoder(spark.range(0), path)
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    assert sum(part.num_rows for part in run(iter([batch]))) == len(texts)
+    gc.collect()
+    assert not [x for x in gc.get_objects() if type(x) is unigram.ChunkEncoder]
+
+
 def test_tokens(texts, monkeypatch):
     encoder = token_files.BpeEncoder(_model("byte_bpe_50k.json", "r"))
     whole = [encoder._library(t) for t in texts]
